@@ -1,0 +1,38 @@
+"""An independent digest of key text, for auditing Spark's built-in hashing.
+
+Hashes the normalised key text (outer spaces trimmed, upper-cased, blank as
+NULL) with Python's hashlib in Arrow batches.  Used only by audits that compare
+stored keys with a second implementation; loaders never call it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+# Ship this module's code with the function so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _digest(text: str | None, algorithm: str) -> bytes | None:
+    if text is None:
+        return None
+    t = text.strip(" ").upper()
+    if t == "":
+        return None
+    return hashlib.new(algorithm, t.encode("utf-8")).digest()
+
+
+@pandas_udf("binary")
+def _sha1_key(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: _digest(None if pd.isna(v) else v, "sha1"))
+
+
+def hashlib_key_digest(text: Column) -> Column:
+    """SHA-1 of the key's normalised text, computed with hashlib."""
+    return _sha1_key(text)

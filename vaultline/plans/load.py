@@ -89,6 +89,35 @@ def load_vault(
             _quarantine(store, order_landing.where(F.col("ldts").isNull()), "quarantine_orders",
                         ["filename", "file_row_seq"], opts)
 
+    inserted.update(load_staged(store, stage_c, stage_o, opts))
+    for df in cached:
+        df.unpersist()
+    return inserted
+
+
+def load_reference(store: VaultStore, nation_feed: DataFrame, region_feed: DataFrame, load_ts: str) -> dict[str, int]:
+    """Replace the nation and region reference tables in full."""
+    return {
+        "ref_nation": store.replace(reference_table(nation_feed, NATION_COLUMNS, load_ts, REFERENCE_SOURCE), "ref_nation"),
+        "ref_region": store.replace(reference_table(region_feed, REGION_COLUMNS, load_ts, REFERENCE_SOURCE), "ref_region"),
+    }
+
+
+def table_counts(store: VaultStore, tables=VAULT_TABLES) -> dict[str, int]:
+    """Row count of each vault table (0 when absent)."""
+    return {t: store.count(t) for t in tables}
+
+
+def load_staged(
+    store: VaultStore,
+    stage_c: DataFrame | None,
+    stage_o: DataFrame | None,
+    opts: LoadOptions | None = None,
+) -> dict[str, int]:
+    """Load already staged customer and order rows into the vault tables in order."""
+    opts = opts or LoadOptions()
+    inserted: dict[str, int] = {}
+
     def run(table: str, build: Callable[[DataFrame | None], DataFrame]) -> None:
         if table in opts.tables:
             inserted[table] = store.append(build(store.read(table)), table, before_commit=opts.before_commit)
@@ -105,19 +134,4 @@ def load_vault(
         sat_o = store.read("sat_order_details")
         if sat_o is not None:
             run("bv_sat_order", lambda ex: business_sat_delta(sat_o, ex, per_key=opts.bv_per_key))
-    for df in cached:
-        df.unpersist()
     return inserted
-
-
-def load_reference(store: VaultStore, nation_feed: DataFrame, region_feed: DataFrame, load_ts: str) -> dict[str, int]:
-    """Replace the nation and region reference tables in full."""
-    return {
-        "ref_nation": store.replace(reference_table(nation_feed, NATION_COLUMNS, load_ts, REFERENCE_SOURCE), "ref_nation"),
-        "ref_region": store.replace(reference_table(region_feed, REGION_COLUMNS, load_ts, REFERENCE_SOURCE), "ref_region"),
-    }
-
-
-def table_counts(store: VaultStore, tables=VAULT_TABLES) -> dict[str, int]:
-    """Row count of each vault table (0 when absent)."""
-    return {t: store.count(t) for t in tables}

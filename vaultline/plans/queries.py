@@ -695,11 +695,6 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
                    for t in VAULT_TABLE_ORDER for m in (False, True)])
 
 
-def daily_vault_replay(spark: SparkSession, folder: str) -> DataFrame:
-    rows = jobs.daily_replay(spark, cust_landing(spark, folder), order_landing(spark, folder), "2026-01-05", "2026-06-30")
-    return spark.createDataFrame(rows, "LOAD_DAY date, TABLE_NAME string, INSERTED bigint")
-
-
 def late_customers_replay(spark: SparkSession, folder: str) -> DataFrame:
     nation, region = names(spark, folder)
     rows = jobs.late_customers(spark, cust_landing(spark, folder), order_landing(spark, folder), nation, region,
@@ -756,3 +751,167 @@ def crash_repair_load(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(diffs.drop("MULTISET"), "TABLE_NAME").select(
         "TABLE_NAME", "ROWS_AFTER_CRASH", "ROWS_AFTER_REPAIR",
         F.col("ONLY_A").alias("ONLY_REPAIRED"), F.col("ONLY_B").alias("ONLY_CLEAN"))
+
+
+# -- landing monitoring ------------------------------------------------------------
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file of both feeds: rows, rejected rows, distinct keys, exact repeats."""
+    def summary(raw: DataFrame, feed: str, typed: DataFrame, key: str, rejected: F.Column) -> DataFrame:
+        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        whole = per_row.groupBy("filename").agg(
+            F.sum("_n").cast("bigint").alias("ROWS"), F.count(F.lit(1)).cast("bigint").alias("_distinct"),
+            F.min("ldts").alias("FIRST_LDTS"), F.max("ldts").alias("LAST_LDTS"))
+        keys = typed.groupBy(F.col("FILENAME").alias("filename")).agg(
+            F.count_if(rejected).cast("bigint").alias("REJECTED"),
+            F.count_distinct(F.when(~rejected, F.col(key))).cast("bigint").alias("DISTINCT_KEYS"))
+        j = whole.join(keys, "filename", "left")
+        return j.select(F.lit(feed).alias("FEED"), F.col("filename").alias("FILENAME"), "ROWS",
+                        F.coalesce("REJECTED", F.lit(0)).cast("bigint").alias("REJECTED"),
+                        F.coalesce("DISTINCT_KEYS", F.lit(0)).cast("bigint").alias("DISTINCT_KEYS"),
+                        (F.col("ROWS") - F.col("_distinct")).cast("bigint").alias("REPEATED_ROWS"),
+                        "FIRST_LDTS", "LAST_LDTS")
+
+    cl, ol = cust_landing(spark, folder), order_landing(spark, folder)
+    cflat = flatten_customers(cl)
+    otyped = ol.select(F.col("filename").alias("FILENAME"), F.col("o_orderkey").alias("O_ORDERKEY"), "ldts")
+    return summary(cl, "customer", cflat, "C_CUSTKEY", F.col("REJECT_REASON").isNotNull()).unionByName(
+        summary(ol, "orders", otyped, "O_ORDERKEY", F.col("ldts").isNull()))
+
+
+def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    def dups(staged: DataFrame, feed: str, hk: str, hd: str) -> DataFrame:
+        g = staged.where(F.col(hk).isNotNull()).groupBy(hk, hd).agg(
+            F.count(F.lit(1)).cast("bigint").alias("N"), F.count_distinct(LDTS).cast("bigint").alias("LOADS"))
+        return g.where("N > 1").select(F.lit(feed).alias("FEED"), F.col(hk).alias("HK"), F.col(hd).alias("HASHDIFF"), "N", "LOADS")
+
+    return dups(staged_customers(spark, folder), "customer", "CUSTOMER_HK", "CUSTOMER_HASHDIFF").unionByName(
+        dups(staged_orders(spark, folder), "orders", "ORDER_HK", "ORDER_HASHDIFF"))
+
+
+EXPECTED_CUSTOMER_FIELDS = ("C_CUSTKEY", "C_NAME", "C_ADDRESS", "C_NATIONKEY", "C_PHONE", "C_ACCTBAL", "C_MKTSEGMENT", "C_COMMENT")
+
+
+def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Unexpected top-level JSON field names in the customer feed, and unparseable rows."""
+    cl = cust_landing(spark, folder).select("raw_json", "ldts")
+    keyed = cl.withColumn("_keys", F.json_object_keys("raw_json"))
+    fields = keyed.where(F.col("_keys").isNotNull()).select(
+        F.explode(F.array_distinct("_keys")).alias("FIELD_NAME"), "ldts").where(
+        ~F.col("FIELD_NAME").isin(*EXPECTED_CUSTOMER_FIELDS))
+    bad = keyed.where(F.col("_keys").isNull()).select(F.lit("<unparseable>").alias("FIELD_NAME"), "ldts")
+    agg = [F.count(F.lit(1)).cast("bigint").alias("ROWS"), F.min("ldts").alias("FIRST_LDTS"), F.max("ldts").alias("LAST_LDTS")]
+    unparseable = bad.agg(*agg).select(F.lit("<unparseable>").alias("FIELD_NAME"), "ROWS", "FIRST_LDTS", "LAST_LDTS")
+    return fields.groupBy("FIELD_NAME").agg(*agg).unionByName(unparseable)
+
+
+def approx_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct customers per load day (relative error 1%)."""
+    s = staged_customers(spark, folder).where(F.col("CUSTOMER_HK").isNotNull())
+    return s.groupBy(F.to_date(LDTS).alias("LOAD_DAY")).agg(
+        F.approx_count_distinct("CUSTOMER_HK", 0.01).cast("bigint").alias("APPROX_CUSTOMERS"))
+
+
+def approx_price_quantiles_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile price per tier from a mergeable quantile sketch."""
+    do = dim_order(spark, folder).where(F.col("O_TOTALPRICE").isNotNull())
+    price = F.col("O_TOTALPRICE").cast("double")
+    return do.groupBy("ORDER_PRIORITY_BUCKET").agg(
+        F.count(F.lit(1)).cast("bigint").alias("N"),
+        F.percentile_approx(price, 0.5, 10000).alias("P50"),
+        F.percentile_approx(price, 0.9, 10000).alias("P90"))
+
+
+# -- direct feed and other change feeds ---------------------------------------------
+DIRECT_LOAD_TS = "2024-02-01 00:00:00"
+
+
+def direct_feed_stages(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Stage the typed customer and orders source tables at one load time."""
+    from vaultline.plans.staging import stage_direct
+
+    return stage_direct(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"), DIRECT_LOAD_TS)
+
+
+def direct_feed_vault(spark: SparkSession, folder: str) -> Vault:
+    from vaultline.plans.load import load_staged
+
+    sc, so = direct_feed_stages(spark, folder)
+    store = scratch_store(spark, "direct-feed")
+    load_staged(store, sc, so)
+    return Vault.from_store(store)
+
+
+def direct_feed_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    v = direct_feed_vault(spark, folder)
+    rows = [(t, v.table(t).count()) for t in VAULT_TABLE_ORDER]
+    return spark.createDataFrame(rows, "TABLE_NAME string, ROWS bigint")
+
+
+def direct_feed_orders_by_region_tier(spark: SparkSession, folder: str) -> DataFrame:
+    v = direct_feed_vault(spark, folder)
+    return report_over(v, read_table(spark, folder, "nation"), read_table(spark, folder, "region"))
+
+
+EVENTS_TODAY = "2024-01-30"
+
+
+def events_change_feed_vault(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub, satellite and daily PIT of an event stream used as a change feed; their sizes."""
+    from vaultline.plans.staging import stage_events, EVENTS_HUB, EVENTS_SAT
+
+    staged = stage_events(read_table(spark, folder, "events"))
+    store = scratch_store(spark, "events-vault")
+    store.append(hub_delta(staged, EVENTS_HUB), EVENTS_HUB.name)
+    store.append(sat_delta(staged, EVENTS_SAT), EVENTS_SAT.name)
+    hub, sat = store.read(EVENTS_HUB.name), store.read(EVENTS_SAT.name)
+    first, last = pit.spine_bounds(sat, EVENTS_TODAY)
+    store.replace(pit.pit(hub, EVENTS_HUB.pk, {"SAT_USER_EVENTS": sat}, first, last), "pit_user")
+    p = store.read("pit_user")
+    pairs = quality.repeated_pairs(sat, EVENTS_SAT.pk, EVENTS_SAT.hashdiff, EVENTS_SAT.name)
+    return hub.agg(F.count(F.lit(1)).cast("bigint").alias("HUB_ROWS")).select(
+        "HUB_ROWS",
+        sat.agg(F.count(F.lit(1)).cast("bigint")).scalar().alias("SAT_ROWS"),
+        pairs.agg(F.count(F.lit(1)).cast("bigint")).scalar().alias("REPEATED_PAIRS"),
+        p.agg(F.count(F.lit(1)).cast("bigint")).scalar().alias("PIT_ROWS"),
+        p.agg(F.count_if(F.col("SAT_USER_EVENTS_LDTS").isNull()).cast("bigint")).scalar().alias("PIT_NULL_POINTERS"),
+    )
+
+
+def upstream_hash_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Check hub keys against digests computed independently of Spark's hash functions.
+
+    The business keys of both hubs are hashed again with Python's hashlib inside
+    Arrow batches (an independent implementation of the same text rules); any
+    difference is a mismatch.  One row per hub: KEYS and MISMATCHES.
+    """
+    from vaultline.functions.reference_digest import hashlib_key_digest
+
+    v = vault(spark, folder)
+    parts = []
+    for table, pk, nk in (("hub_customer", "CUSTOMER_HK", "C_CUSTKEY"), ("hub_order", "ORDER_HK", "O_ORDERKEY")):
+        h = v.table(table)
+        check = hashlib_key_digest(F.col(nk).cast("string"))
+        parts.append(h.agg(
+            F.count(F.lit(1)).cast("bigint").alias("KEYS"),
+            F.count_if(~F.col(pk).eqNullSafe(check)).cast("bigint").alias("MISMATCHES"),
+        ).select(F.lit(table).alias("TABLE_NAME"), "KEYS", "MISMATCHES"))
+    return _union(parts)
+
+
+def daily_vault_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each daily run inserts, for every day of the span and vault table (zeros included).
+
+    A daily run re-reads the landing tables up to the day's end and applies the
+    later-load rules to the vault left by the previous day.  Every row with an
+    earlier load time is then already reflected in the vault, so the run inserts
+    exactly the one-pass vault's rows loaded on that day; this job computes all
+    days in one pass from the one-pass vault.  ``jobs.daily_replay`` performs the
+    literal run-per-day sequence.
+    """
+    v = vault(spark, folder)
+    days = spark.range(0, 177).select(F.date_add(F.lit("2026-01-05").cast("date"), F.col("id").cast("int")).alias("LOAD_DAY"))
+    days = days.where(F.col("LOAD_DAY") <= F.lit("2026-06-30").cast("date"))
+    counts = vault_volume_by_day(spark, folder)
+    grid = days.select("LOAD_DAY", F.explode(F.array(*[F.lit(t) for t in VAULT_TABLE_ORDER])).alias("TABLE_NAME"))
+    return grid.join(counts, ["LOAD_DAY", "TABLE_NAME"], "left").select(
+        "LOAD_DAY", "TABLE_NAME", F.coalesce("ROWS", F.lit(0)).cast("bigint").alias("INSERTED"))

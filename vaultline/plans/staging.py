@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import DEFAULT_SPEC, HashSpec, composite_hash_key, hash_key, hashdiff
-from vaultline.model import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, LDTS, ORDER_COLUMNS, ORDER_PAYLOAD, RSRC
+from vaultline.model import (
+    CUSTOMER_COLUMNS,
+    CUSTOMER_PAYLOAD,
+    CUSTOMER_SOURCE,
+    CUSTOMER_TYPES,
+    LDTS,
+    ORDER_COLUMNS,
+    ORDER_PAYLOAD,
+    ORDER_TYPES,
+    ORDERS_SOURCE,
+    RSRC,
+    HubSpec,
+    SatSpec,
+)
 from vaultline.sources.landing import conform_orders, flatten_customers
 
 STAGE_CUSTOMER_COLUMNS = [*CUSTOMER_COLUMNS, LDTS, RSRC, "CUSTOMER_HK", "CUSTOMER_HASHDIFF"]
@@ -50,3 +63,60 @@ def stage_customer(cust_landing: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> Da
 def stage_orders(order_landing: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
     """Typed order landing rows with order, customer and link keys and the hashdiff."""
     return add_order_hashes(conform_orders(order_landing), spec).select(*STAGE_ORDER_COLUMNS)
+
+
+def stage_direct(customer: DataFrame, orders: DataFrame, load_ts: str,
+                 spec: HashSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+    """Stage typed source tables (the direct feed) at one load time.
+
+    Only the payload columns the sources carry enter the hashdiffs; columns the
+    sources lack are NULL in the stage so that downstream tables keep their shape.
+    """
+    ts = F.lit(load_ts).cast("timestamp_ntz")
+    c_payload = {
+        "C_NAME": F.col("c_name").cast("string"),
+        "C_NATIONKEY": F.col("c_nationkey").cast("decimal(38,0)"),
+        "C_ACCTBAL": F.col("c_acctbal").cast("decimal(12,2)"),
+        "C_MKTSEGMENT": F.col("c_mktsegment").cast("string"),
+    }
+    c = customer.select(F.col("c_custkey").cast("decimal(38,0)").alias("C_CUSTKEY"),
+                        *[v.alias(k) for k, v in c_payload.items()])
+    c = c.withColumns({LDTS: ts, RSRC: F.lit(CUSTOMER_SOURCE),
+                       "CUSTOMER_HK": hash_key("C_CUSTKEY", spec),
+                       "CUSTOMER_HASHDIFF": hashdiff({k: F.col(k) for k in c_payload}, spec)})
+    c = c.select(*[F.col(n) if n in c.columns else F.lit(None).cast(t).alias(n) for n, t in _stage_types(STAGE_CUSTOMER_COLUMNS, CUSTOMER_TYPES)])
+    o_payload = {
+        "O_ORDERSTATUS": F.col("o_orderstatus").cast("string"),
+        "O_TOTALPRICE": F.col("o_totalprice").cast("decimal(12,2)"),
+        "O_ORDERDATE": F.col("o_orderdate").cast("date"),
+        "O_ORDERPRIORITY": F.col("o_orderpriority").cast("string"),
+    }
+    o = orders.select(F.col("o_orderkey").cast("bigint").alias("O_ORDERKEY"),
+                      F.col("o_custkey").cast("bigint").alias("O_CUSTKEY"),
+                      *[v.alias(k) for k, v in o_payload.items()])
+    o = o.withColumns({LDTS: ts, RSRC: F.lit(ORDERS_SOURCE),
+                       "ORDER_HK": hash_key("O_ORDERKEY", spec),
+                       "CUSTOMER_HK": hash_key("O_CUSTKEY", spec),
+                       "CUSTOMER_ORDER_HK": composite_hash_key(["O_ORDERKEY", "O_CUSTKEY"], spec),
+                       "ORDER_HASHDIFF": hashdiff({k: F.col(k) for k in o_payload}, spec)})
+    o = o.select(*[F.col(n) if n in o.columns else F.lit(None).cast(t).alias(n) for n, t in _stage_types(STAGE_ORDER_COLUMNS, ORDER_TYPES)])
+    return c, o
+
+
+def _stage_types(columns: list[str], types: dict[str, str]) -> list[tuple[str, str]]:
+    extra = {LDTS: "timestamp_ntz", RSRC: "string"}
+    return [(n, types.get(n, extra.get(n, "binary"))) for n in columns]
+
+
+# An event stream used as a change feed: key user_id, load time ts, payload event_type.
+EVENTS_SOURCE = "EVENTS"
+EVENTS_HUB = HubSpec("hub_user", "USER_HK", "USER_ID")
+EVENTS_SAT = SatSpec("sat_user_events", "USER_HK", "USER_HASHDIFF", ("EVENT_TYPE",))
+
+
+def stage_events(events: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
+    """Events with a user key and load time, hashed as a one-column-payload change feed."""
+    e = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        F.col("user_id").alias("USER_ID"), F.col("event_type").alias("EVENT_TYPE"),
+        F.col("ts").cast("timestamp_ntz").alias(LDTS), F.lit(EVENTS_SOURCE).alias(RSRC))
+    return e.withColumns({"USER_HK": hash_key("USER_ID", spec), "USER_HASHDIFF": hashdiff(["EVENT_TYPE"], spec)})
