@@ -8,16 +8,11 @@ stored keys with a second implementation; loaders never call it.
 from __future__ import annotations
 
 import hashlib
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
-# Ship this module's code with the function so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _digest(text: str | None, algorithm: str) -> bytes | None:
     if text is None:
