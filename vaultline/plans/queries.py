@@ -915,3 +915,22 @@ def daily_vault_replay(spark: SparkSession, folder: str) -> DataFrame:
     grid = days.select("LOAD_DAY", F.explode(F.array(*[F.lit(t) for t in VAULT_TABLE_ORDER])).alias("TABLE_NAME"))
     return grid.join(counts, ["LOAD_DAY", "TABLE_NAME"], "left").select(
         "LOAD_DAY", "TABLE_NAME", F.coalesce("ROWS", F.lit(0)).cast("bigint").alias("INSERTED"))
+
+
+# Reference SQL (DuckDB dialect) for the direct-feed report, written straight over the source
+# tables without the vault: every order counts once for its customer's nation and region.
+DIRECT_FEED_REPORT_SQL = """
+SELECT r.r_name AS REGION_NAME, n.n_name AS NATION_NAME,
+       CASE WHEN o.o_orderpriority IN ('1-URGENT', '2-HIGH')
+                 AND CAST(o.o_totalprice AS DECIMAL(12,2)) >= 200000 THEN 'Tier-1'
+            WHEN o.o_orderpriority IN ('1-URGENT', '2-HIGH', '3-MEDIUM')
+                 AND CAST(o.o_totalprice AS DECIMAL(12,2)) BETWEEN 150000 AND 200000 THEN 'Tier-2'
+            ELSE 'Tier-3' END AS ORDER_PRIORITY_BUCKET,
+       CAST(COUNT(*) AS BIGINT) AS CNT_ORDERS
+FROM orders o
+JOIN customer c ON c.c_custkey = o.o_custkey
+LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+LEFT JOIN region r ON r.r_regionkey = n.n_regionkey
+GROUP BY 1, 2, 3
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST
+"""
