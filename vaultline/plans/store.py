@@ -36,6 +36,8 @@ class VaultStore:
         self._jvm = jvm
         self._conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         self.last_batch: dict[str, str] = {}
+        # Table schemas seen by this store, so reads skip Parquet schema inference.
+        self._schemas: dict[str, object] = {}
 
     # -- file system helpers -------------------------------------------------
     def _path(self, p: str):
@@ -66,8 +68,13 @@ class VaultStore:
         """The table's rows, or None when it holds no committed batch."""
         if not self.exists(name):
             return None
-        df = self.spark.read.parquet(self.table_path(name))
-        return df.drop(BATCH_COLUMN)
+        reader = self.spark.read
+        schema = self._schemas.get(name)
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(self.table_path(name)).drop(BATCH_COLUMN)
+        self._schemas[name] = df.schema
+        return df
 
     def count(self, name: str) -> int:
         df = self.read(name)
@@ -78,7 +85,8 @@ class VaultStore:
         batch = uuid.uuid4().hex[:16]
         staging = f"{self.table_path(name)}/_staging_{batch}"
         df.write.mode("errorifexists").parquet(staging)
-        n = self.spark.read.parquet(staging).count()
+        self._schemas.setdefault(name, df.schema)
+        n = self.spark.read.schema(df.schema).parquet(staging).count()
         return batch, staging, n
 
     def _publish(self, name: str, batch: str, staging: str) -> None:
@@ -91,7 +99,11 @@ class VaultStore:
     def read_last_batch(self, name: str) -> DataFrame | None:
         """Rows published by this store's latest append or replace of ``name``."""
         path = self.last_batch.get(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        schema = self._schemas.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def append(self, df: DataFrame, name: str, *, before_commit=None) -> int:
         """Append ``df`` to table ``name``; returns the rows inserted.

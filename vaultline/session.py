@@ -19,6 +19,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Inputs stored as one large row group read as a single partition, which would
+    run per-row work (JSON parsing, hashing) on one core.  Inputs that already
+    have enough splits are returned unchanged, so large tables are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions import text
 from vaultline.model import CUSTOMER_TYPES, LDTS, ORDER_TYPES, RSRC
+from vaultline.session import spread
 
 REJECT_BAD_JSON = "bad_json"
 REJECT_NULL_LDTS = "null_ldts"
@@ -22,8 +23,8 @@ REJECT_BAD_VALUE = "bad_value"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one Parquet table ``name`` stored under ``location``."""
-    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``name`` stored under ``location``, spread over the cores."""
+    return spread(spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet"))
 
 
 def _is_integer_type(dtype: str) -> bool:
