@@ -42,6 +42,47 @@ def latest_stored(existing: DataFrame, key: str, ldts: str, hashdiff: str) -> Da
     return latest.select(key, F.col(f"_l.{ldts}").alias("STORED_LDTS"), F.col(f"_l.{hashdiff}").alias("STORED_HASHDIFF"))
 
 
+# A key with more rows than this is split into ordered segments for per-key windows.
+HOT_KEY_ROWS = 1_000_000
+
+
+def neighbour_value(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    *,
+    following: bool = False,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or, with ``following``, the next) row of
+    the same key in ``order`` (ascending, NULLs first).  Order columns must make rows of
+    a key distinct.
+
+    When every key has at most ``hot_key_rows`` rows (one small aggregate decides), a
+    plain per-key window is used.  Otherwise rows are range-partitioned on (key, order)
+    so that a hot key is split across ordered segments; the segment assignment is pinned
+    with a reliable checkpoint, a window gives neighbours within each segment, and the
+    first (last) row of a key's segment takes the boundary value of the key's previous
+    (next) segment from a small per-segment aggregate.
+    """
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    pick = F.lead if following else F.lag
+    biggest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if biggest <= hot_key_rows:
+        return df.withColumn(out, pick(F.col(value)).over(Window.partitionBy(key).orderBy(*ordered)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(parts, F.col(key), *ordered).withColumn("_seg", F.spark_partition_id()).checkpoint()
+    r = r.withColumn(out, pick(F.col(value)).over(Window.partitionBy("_seg", key).orderBy(*ordered)))
+    edge = F.min if following else F.max
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    bounds = r.groupBy(key, "_seg").agg(edge(packed).alias("_edge"))
+    bounds = bounds.select(key, "_seg", pick(F.col("_edge._v")).over(Window.partitionBy(key).orderBy("_seg")).alias("_across"))
+    joined = r.join(bounds, [key, "_seg"], "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_across"))).drop("_seg", "_across")
+
+
 def changed_rows(
     df: DataFrame,
     key: str,
@@ -61,11 +102,11 @@ def changed_rows(
     tail += [c for c in df.columns if c not in [key, *head, *tail]]
     collapsed = df.groupBy(key, *head).agg(F.min(F.struct(*[F.col(c) for c in tail])).alias("_r"))
     collapsed = collapsed.select(key, *head, *[F.col(f"_r.{c}").alias(c) for c in tail])
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in head])
-    prev = F.lag(F.col(hashdiff)).over(w)
+    with_prev = neighbour_value(collapsed, key, head, hashdiff, "_prev")
+    prev = F.col("_prev")
     if seed is not None:
         prev = F.coalesce(prev, F.col(seed))
-    kept = collapsed.withColumn("_changed", ~F.col(hashdiff).eqNullSafe(prev)).where("_changed")
+    kept = with_prev.where(~F.col(hashdiff).eqNullSafe(prev))
     return kept.select(*df.columns)
 
 

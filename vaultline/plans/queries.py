@@ -368,12 +368,10 @@ def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_periods(spark: SparkSession, folder: str) -> DataFrame:
-    sat = vault(spark, folder).sat_customer_details
-    w = Window.partitionBy("CUSTOMER_HK").orderBy(F.col(LDTS), F.col("CUSTOMER_HASHDIFF"))
-    return sat.select(
-        "CUSTOMER_HK", "CUSTOMER_HASHDIFF", F.col(LDTS).alias("VALID_FROM"),
-        F.lead(LDTS).over(w).alias("VALID_TO"),
-    ).withColumn("IS_CURRENT", F.col("VALID_TO").isNull())
+    sat = vault(spark, folder).sat_customer_details.select("CUSTOMER_HK", "CUSTOMER_HASHDIFF", LDTS)
+    nxt = history.neighbour_value(sat, "CUSTOMER_HK", [LDTS, "CUSTOMER_HASHDIFF"], LDTS, "VALID_TO", following=True)
+    return nxt.select("CUSTOMER_HK", "CUSTOMER_HASHDIFF", F.col(LDTS).alias("VALID_FROM"), "VALID_TO") \
+        .withColumn("IS_CURRENT", F.col("VALID_TO").isNull())
 
 
 def satellite_reversions(spark: SparkSession, folder: str) -> DataFrame:
