@@ -7,7 +7,7 @@ never wait for customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import DEFAULT_SPEC, HashSpec, composite_hash_key, hash_key, hashdiff
@@ -31,6 +31,17 @@ STAGE_CUSTOMER_COLUMNS = [*CUSTOMER_COLUMNS, LDTS, RSRC, "CUSTOMER_HK", "CUSTOME
 STAGE_ORDER_COLUMNS = [*ORDER_COLUMNS, LDTS, RSRC, "ORDER_HK", "CUSTOMER_HK", "CUSTOMER_ORDER_HK", "ORDER_HASHDIFF"]
 
 
+def with_audit(df: DataFrame, load_ts: str | Column, source: str | Column) -> DataFrame:
+    """Add LOAD_DATETIME and RECORD_SOURCE from constants or from columns of ``df``.
+
+    A string load time is taken as a timestamp literal; pass ``F.col(...)`` to take it
+    from a landing column.  The clock is never read here: callers pass the run's time.
+    """
+    ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp_ntz")
+    src = source if isinstance(source, Column) else F.lit(source)
+    return df.withColumns({LDTS: ts.cast("timestamp_ntz"), RSRC: src})
+
+
 def add_customer_hashes(df: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
     """Customer hash key of C_CUSTKEY and the hashdiff of the seven payload columns."""
     return df.withColumns({
