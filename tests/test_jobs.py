@@ -1,6 +1,6 @@
 """Load-job laws on the smallest delivery: repeats insert nothing, runs agree with one pass."""
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from vaultline.plans import jobs, queries as q
@@ -45,3 +45,23 @@ def test_flagship_sums_to_fact_rows_with_a_customer_dimension(spark, data_dir):
     fct, dc, do = q.fct_customer_order(spark, f), q.dim_customer(spark, f), q.dim_order(spark, f)
     expected = fct.join(dc, "CUSTOMER_ID").join(do, "ORDER_ID").count()
     assert report.agg(F.sum("CNT_ORDERS")).first()[0] == expected
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+@pytest.mark.parametrize("later,first", [
+    ("hub_incremental", "hub_customer"),
+    ("link_incremental", "link_customer_order"),
+    ("sat_incremental", "sat_customer"),
+])
+def test_later_loads_insert_the_one_pass_rows_after_the_split(spark, data_dir, sub, later, first):
+    f = f"{data_dir}/{sub}"
+    got = getattr(q, later)(spark, f)
+    want = getattr(q, first)(spark, f).where(F.col("LOAD_DATETIME") > F.lit(q.SPLIT_TS).cast("timestamp_ntz"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_per_key_business_load_inserts_rows_after_the_split(spark, data_dir):
+    f = f"{data_dir}/sf0.001"
+    got = q.business_sat_order_per_key(spark, f)
+    want = q.business_sat_order(spark, f).where(F.col("LOAD_DATETIME") > F.lit(q.SPLIT_TS).cast("timestamp_ntz"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -5,12 +5,15 @@ writes the rows into a hidden staging folder (names starting with '_' are
 ignored by readers), counts them from the written files, then publishes them
 with one folder rename to ``load_batch=<id>``.  A job that dies before the
 rename leaves nothing visible, so re-running the load inserts exactly what is
-missing.  Rebuilt tables (reference lists, spines, PIT tables) are replaced
-through the same rename.  Single writer per table is assumed.
+missing.  Batch ids sort by publication time and say whether the batch appends
+rows or replaces the table; a reader takes the latest replacing batch and every
+append after it.  Rebuilt tables (reference lists, spines, PIT tables) are thus
+replaced without deleting earlier files.  Single writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -64,15 +67,25 @@ class VaultStore:
     def exists(self, name: str) -> bool:
         return bool(self._batches(name))
 
+    def _visible(self, name: str) -> list[str]:
+        batches = self._batches(name)
+        start = 0
+        for i, b in enumerate(batches):
+            if b[len(BATCH_COLUMN) + 1 + 20] == "r":
+                start = i
+        return batches[start:]
+
     def read(self, name: str) -> DataFrame | None:
         """The table's rows, or None when it holds no committed batch."""
-        if not self.exists(name):
+        visible = self._visible(name)
+        if not visible:
             return None
-        reader = self.spark.read
+        base = self.table_path(name)
+        reader = self.spark.read.option("basePath", base)
         schema = self._schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.table_path(name)).drop(BATCH_COLUMN)
+        df = reader.parquet(*[f"{base}/{b}" for b in visible]).drop(BATCH_COLUMN)
         self._schemas[name] = df.schema
         return df
 
@@ -81,8 +94,9 @@ class VaultStore:
         return 0 if df is None else df.count()
 
     # -- writes ----------------------------------------------------------------
-    def _stage(self, df: DataFrame, name: str) -> tuple[str, str, int]:
-        batch = uuid.uuid4().hex[:16]
+    def _stage(self, df: DataFrame, name: str, mode: str = "a") -> tuple[str, str, int]:
+        # Time first so that names sort in publication order, then the batch's mode.
+        batch = f"{time.time_ns():020d}{mode}{uuid.uuid4().hex[:8]}"
         staging = f"{self.table_path(name)}/_staging_{batch}"
         df.write.mode("errorifexists").parquet(staging)
         self._schemas.setdefault(name, df.schema)
@@ -90,7 +104,7 @@ class VaultStore:
         return batch, staging, n
 
     def _publish(self, name: str, batch: str, staging: str) -> None:
-        target = f"{self.table_path(name)}/{BATCH_COLUMN}=b{batch}"
+        target = f"{self.table_path(name)}/{BATCH_COLUMN}={batch}"
         fs = self._fs(staging)
         if not fs.rename(self._path(staging), self._path(target)):
             raise OSError(f"could not publish {staging} as {target}")
@@ -123,16 +137,16 @@ class VaultStore:
         return n
 
     def replace(self, df: DataFrame, name: str) -> int:
-        """Replace table ``name`` in full; returns its new row count."""
-        batch, staging, n = self._stage(df, name)
-        old = self._batches(name)
+        """Replace table ``name`` in full; returns its new row count.
+
+        Earlier batches stay on disk but are no longer read.
+        """
+        batch, staging, n = self._stage(df, name, "r")
         self._publish(name, batch, staging)
-        for b in old:
-            self._drop_own(f"{self.table_path(name)}/{b}")
         return n
 
     def _drop_own(self, path: str) -> None:
-        # Only folders this store wrote itself are removed (staging or replaced batches).
+        # Only the staging folder written moments ago by this call is removed.
         self._fs(path).delete(self._path(path), True)
 
 
