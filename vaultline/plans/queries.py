@@ -34,6 +34,7 @@ from vaultline.operators.raw_vault import hub_delta, link_delta, sat_delta
 from vaultline.plans import jobs
 from vaultline.plans.load import load_reference, load_vault, LoadOptions
 from vaultline.plans.staging import stage_customer as _stage_customer, stage_orders as _stage_orders
+from vaultline.plans.store import VaultStore
 from vaultline.plans.vault import Vault, first_load_store, scratch_store
 from vaultline.sources import extract
 from vaultline.sources.landing import conform_orders, flatten_customers, read_table
@@ -545,16 +546,26 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
-def _pit_table(spark: SparkSession, v: Vault) -> DataFrame:
+_PIT_STORES: dict[str, str] = {}
+
+
+def _pit_table(spark: SparkSession, folder: str, v: Vault) -> DataFrame:
+    """The customer PIT over the one-pass vault of ``folder``, stored once per session."""
+    root = _PIT_STORES.get(folder)
+    if root is not None:
+        stored = VaultStore(spark, root).read("pit_customer")
+        if stored is not None:
+            return stored
     first, last = pit.spine_bounds(v.sat_customer_details, SPINE_TODAY)
     store = scratch_store(spark, "pit-check")
     store.replace(customer_pit(v, first, last), "pit_customer")
+    _PIT_STORES[folder] = store.root
     return store.read("pit_customer")
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     v = vault(spark, folder)
-    p = _pit_table(spark, v)
+    p = _pit_table(spark, folder, v)
     return _union([
         quality.relationships(v.link_customer_order, "CUSTOMER_HK", v.hub_customer, "CUSTOMER_HK", "link_customer_order", "hub_customer"),
         quality.relationships(v.link_customer_order, "ORDER_HK", v.hub_order, "ORDER_HK", "link_customer_order", "hub_order"),
@@ -580,7 +591,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
     v = vault(spark, folder)
-    p = _pit_table(spark, v)
+    p = _pit_table(spark, folder, v)
     return _union([
         quality.unique_combination(p, ["CUSTOMER_HK", "AS_OF_DATE"], "pit_customer"),
         quality.unique_combination(v.sat_customer_details, ["CUSTOMER_HK", LDTS], "sat_customer_details"),
@@ -930,3 +941,19 @@ LEFT JOIN region r ON r.r_regionkey = n.n_regionkey
 GROUP BY 1, 2, 3
 ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST
 """
+
+
+def landing_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landing rows per feed, reason and landing day, for ingest monitoring.
+
+    Customer rows carry the flattening reason (bad_json, null_ldts, bad_value); order
+    rows are rejected only for a missing load time.  LOAD_DAY is NULL for rows
+    without a load time.
+    """
+    flat = flatten_customers(cust_landing(spark, folder)).where(F.col("REJECT_REASON").isNotNull())
+    cust = flat.select(F.lit("customer").alias("FEED"), F.col("REJECT_REASON").alias("REASON"),
+                       F.to_date(LDTS).alias("LOAD_DAY"))
+    orders = order_landing(spark, folder).where(F.col("ldts").isNull()).select(
+        F.lit("orders").alias("FEED"), F.lit("null_ldts").alias("REASON"), F.lit(None).cast("date").alias("LOAD_DAY"))
+    return cust.unionByName(orders).groupBy("FEED", "REASON", "LOAD_DAY").agg(
+        F.count(F.lit(1)).cast("bigint").alias("ROWS"))
