@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vaultline.model import LDTS
 
 MAX_SPINE_DAYS = 3660
+# Target PIT rows per task once the spine is expanded after the key shuffle.
+PIT_ROWS_PER_PARTITION = 4_000_000
 # The as-of time of a day is its last millisecond.
 END_OF_DAY = "INTERVAL '23:59:59.999' HOUR TO SECOND"
 
@@ -73,6 +75,7 @@ def pit(
     last: Column,
     *,
     ldts: str = LDTS,
+    rows_per_partition: int = PIT_ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Point-in-time table over the days ``first`` to ``last``.
 
@@ -109,8 +112,10 @@ def pit(
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    # Shuffle hub and daily rows by key once; the spine is expanded after the shuffle.
-    u = u.repartition(key)
+    # Shuffle hub and daily rows by key once; the spine is expanded after the shuffle.  The
+    # partition count is fixed from the output size (keys x days), because the shuffle's own
+    # input is small and adaptive execution would otherwise merge it into a few large tasks.
+    u = u.repartition(_pit_partitions(hub, first, last, rows_per_partition), key)
     u = u.withColumn("_d", F.explode(F.when(F.col("_grid"), _day_sequence(first, last)).otherwise(F.array(F.col("_d")))))
     w = Window.partitionBy(key).orderBy(F.col("_d"), F.col("_grid")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = [F.col(key), end_of_day(F.col("_d")).alias("AS_OF_DATE")]
@@ -121,6 +126,15 @@ def pit(
     return u.select(*out)
 
 
+def _pit_partitions(hub: DataFrame, first: Column, last: Column, rows_per_partition: int) -> int:
+    spark = hub.sparkSession
+    bounds = spark.range(1).select(F.datediff(last, first).alias("d")).first()
+    days = max(0, (bounds.d or 0) + 1)
+    keys = hub.count()
+    wanted = -(-keys * days // rows_per_partition)
+    return max(spark.sparkContext.defaultParallelism, wanted)
+
+
 def pointed_versions(sat: DataFrame, key: str, hashdiff: str, *, ldts: str = LDTS) -> DataFrame:
     """One satellite row per (key, load time): the greater hashdiff when two share it."""
     rest = [c for c in sat.columns if c not in (key, ldts, hashdiff)]
