@@ -176,3 +176,33 @@ def test_pit_customer(spark, case):
             want.append((hk, day, hk if top else None, top))
     names = ["CUSTOMER_HK", "AS_OF_DATE", "SAT_CUSTOMER_DETAILS_PK", "SAT_CUSTOMER_DETAILS_LDTS"]
     assert cols(q.pit_customer(spark, path), names) == sorted(want, key=repr)
+
+
+def test_landing_file_summary(spark, case):
+    path, _ = case
+    want = {}
+    for feed, table, key in (("customer", "cust_landing", None), ("orders", "order_landing", "o_orderkey")):
+        rows = pq.read_table(f"{path}/{table}.parquet").to_pylist()
+        by_file = {}
+        for r in rows:
+            by_file.setdefault(r["filename"], []).append(r)
+        for name, rs in by_file.items():
+            rejected, keys = 0, set()
+            for r in rs:
+                if feed == "customer":
+                    flat, bad = flatten(r["raw_json"])
+                    ok = flat is not None and not bad and r["ldts"] is not None
+                    k = flat["C_CUSTKEY"] if ok else None
+                else:
+                    ok = r["ldts"] is not None
+                    k = r[key] if ok else None
+                rejected += not ok
+                if k is not None:
+                    keys.add(k)
+            distinct = {tuple(sorted(r.items())) for r in rs}
+            ts = [r["ldts"] for r in rs if r["ldts"] is not None]
+            want[(feed, name)] = (len(rs), rejected, len(keys), len(rs) - len(distinct),
+                                  min(ts) if ts else None, max(ts) if ts else None)
+    got = {(r.FEED, r.FILENAME): (r.ROWS, r.REJECTED, r.DISTINCT_KEYS, r.REPEATED_ROWS, r.FIRST_LDTS, r.LAST_LDTS)
+           for r in q.landing_file_summary(spark, path).collect()}
+    assert got == want

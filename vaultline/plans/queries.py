@@ -764,7 +764,11 @@ def crash_repair_load(spark: SparkSession, folder: str) -> DataFrame:
 def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file of both feeds: rows, rejected rows, distinct keys, exact repeats."""
     def summary(raw: DataFrame, feed: str, typed: DataFrame, key: str, rejected: F.Column) -> DataFrame:
-        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # Whole rows are compared through a SHA-256 of their JSON form, so only 32 bytes per
+        # row are shuffled instead of long JSON and comment texts.
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+        per_row = raw.groupBy("filename", digest.alias("_row")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("ldts").alias("ldts"))
         whole = per_row.groupBy("filename").agg(
             F.sum("_n").cast("bigint").alias("ROWS"), F.count(F.lit(1)).cast("bigint").alias("_distinct"),
             F.min("ldts").alias("FIRST_LDTS"), F.max("ldts").alias("LAST_LDTS"))
