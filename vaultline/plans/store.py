@@ -17,7 +17,8 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "load_batch"
 
@@ -98,10 +99,11 @@ class VaultStore:
         # Time first so that names sort in publication order, then the batch's mode.
         batch = f"{time.time_ns():020d}{mode}{uuid.uuid4().hex[:8]}"
         staging = f"{self.table_path(name)}/_staging_{batch}"
-        df.write.mode("errorifexists").parquet(staging)
+        # The row count is collected as a metric of the write job itself.
+        seen = Observation(f"rows_{batch}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
         self._schemas.setdefault(name, df.schema)
-        n = self.spark.read.schema(df.schema).parquet(staging).count()
-        return batch, staging, n
+        return batch, staging, int(seen.get["rows"])
 
     def _publish(self, name: str, batch: str, staging: str) -> None:
         target = f"{self.table_path(name)}/{BATCH_COLUMN}={batch}"
