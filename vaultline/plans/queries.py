@@ -50,18 +50,22 @@ RANGE_FROM, RANGE_TO = "2026-03-01", "2026-03-31"
 
 # -- inputs --------------------------------------------------------------------
 def cust_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer landing table of ``folder``."""
     return read_table(spark, folder, "cust_landing")
 
 
 def order_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders landing table of ``folder``."""
     return read_table(spark, folder, "order_landing")
 
 
 def staged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid customer landing records with hash keys and hashdiffs."""
     return _stage_customer(cust_landing(spark, folder))
 
 
 def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order landing rows with hash keys and the hashdiff."""
     return _stage_orders(order_landing(spark, folder))
 
 
@@ -72,10 +76,12 @@ def vault(spark: SparkSession, folder: str) -> Vault:
 
 
 def names(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The nation and region feeds of ``folder``."""
     return read_table(spark, folder, "nation_feed"), read_table(spark, folder, "region_feed")
 
 
 def _before(df: DataFrame, ts: str) -> DataFrame:
+    """Rows loaded at or before ``ts``."""
     return df.where(F.col(LDTS) <= F.lit(ts).cast("timestamp_ntz"))
 
 
@@ -89,14 +95,17 @@ def customer_json_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_landing_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders landing rows with the source's types; rows without a load time are left out."""
     return conform_orders(order_landing(spark, folder))
 
 
 def stage_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer records: typed columns, audit columns, key and hashdiff."""
     return staged_customers(spark, folder)
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged order rows: typed columns, audit columns, order/customer/link keys and hashdiff."""
     return staged_orders(spark, folder)
 
 
@@ -136,6 +145,7 @@ def hashdiff_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_tier_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct priority and price pair with its order tier."""
     pairs = conform_orders(order_landing(spark, folder)).select("O_ORDERPRIORITY", "O_TOTALPRICE").distinct()
     return pairs.withColumn("ORDER_PRIORITY_BUCKET", priority_tier())
 
@@ -150,36 +160,49 @@ def hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- raw vault first loads ---------------------------------------------------------
+CUSTOMER_TABLES = ("hub_customer", "sat_customer_details")
+
+
 def _first_load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Create one vault table by a first load of its feed into a fresh store; returns it."""
     store = scratch_store(spark, table)
-    cust = cust_landing(spark, folder) if table in ("hub_customer", "sat_customer_details") else None
-    orders = order_landing(spark, folder) if cust is None else None
-    load_vault(store, cust, orders, LoadOptions(tables=(table,) if table != "bv_sat_order"
-                                                else ("sat_order_details", "bv_sat_order")))
+    if table in CUSTOMER_TABLES:
+        cust, orders = cust_landing(spark, folder), None
+    else:
+        cust, orders = None, order_landing(spark, folder)
+    # The business satellite is derived from the stored order satellite, so both are loaded.
+    tables = ("sat_order_details", "bv_sat_order") if table == "bv_sat_order" else (table,)
+    load_vault(store, cust, orders, LoadOptions(tables=tables))
     return store.read(table)
 
 
 def hub_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the customer hub, stored and read back."""
     return _first_load_table(spark, folder, "hub_customer")
 
 
 def hub_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the order hub, stored and read back."""
     return _first_load_table(spark, folder, "hub_order")
 
 
 def link_customer_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the customer-order link, stored and read back."""
     return _first_load_table(spark, folder, "link_customer_order")
 
 
 def sat_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the customer details satellite, stored and read back."""
     return _first_load_table(spark, folder, "sat_customer_details")
 
 
 def sat_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the order details satellite, stored and read back."""
     return _first_load_table(spark, folder, "sat_order_details")
 
 
 def business_sat_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the business order satellite (every version with its tier)."""
     return _first_load_table(spark, folder, "bv_sat_order")
 
 
@@ -199,14 +222,17 @@ def _later_load(spark: SparkSession, folder: str, table: str, build) -> DataFram
 
 
 def hub_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer hub rows a later load inserts over a hub stored from rows up to the split time."""
     return _later_load(spark, folder, "hub_customer", lambda s, ex: hub_delta(s, HUB_CUSTOMER, ex))
 
 
 def link_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Link rows a later load inserts over a link stored from rows up to the split time."""
     return _later_load(spark, folder, "link_customer_order", lambda s, ex: link_delta(s, LINK_CUSTOMER_ORDER, ex))
 
 
 def sat_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer satellite rows a later load inserts over a satellite stored up to the split time."""
     return _later_load(spark, folder, "sat_customer_details", lambda s, ex: sat_delta(s, SAT_CUSTOMER, ex))
 
 
@@ -220,6 +246,7 @@ def sat_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def newer_than_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer records of new keys or later than their key's latest stored version."""
     staged = staged_customers(spark, folder).where(F.col("CUSTOMER_HK").isNotNull())
     store = scratch_store(spark, "newer-than-stored")
     store.append(sat_delta(_before(staged, SPLIT_TS), SAT_CUSTOMER), SAT_CUSTOMER.name)
@@ -228,6 +255,7 @@ def newer_than_stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bv_split_store(spark: SparkSession, folder: str):
+    """A store holding the order satellite and business satellite loaded up to the split time."""
     ol = order_landing(spark, folder)
     store = scratch_store(spark, "bv-split")
     early = ol.where(F.col("ldts") <= F.lit(SPLIT_TS).cast("timestamp_ntz"))
@@ -237,12 +265,14 @@ def _bv_split_store(spark: SparkSession, folder: str):
 
 
 def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Order satellite rows above the stored business satellite's table-wide high-water mark."""
     store, full_sat = _bv_split_store(spark, folder)
     rows = history.after_high_water(full_sat, store.read("bv_sat_order"), LDTS)
     return rows.select("ORDER_HK", LDTS, "ORDER_HASHDIFF")
 
 
 def business_sat_order_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Business satellite rows a per-key later load inserts (newer than each order's stored rows)."""
     store, full_sat = _bv_split_store(spark, folder)
     delta = business_sat_delta(full_sat, store.read("bv_sat_order"), per_key=True)
     store.append(delta, "bv_sat_order")
@@ -252,11 +282,13 @@ def business_sat_order_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- history operators -----------------------------------------------------------
 def first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer key's earliest staged record, whole row."""
     s = staged_customers(spark, folder).where(F.col("CUSTOMER_HK").isNotNull())
     return history.first_seen(s, "CUSTOMER_HK", [LDTS, "CUSTOMER_HASHDIFF", RSRC, *["C_CUSTKEY", *CUSTOMER_PAYLOAD]])
 
 
 def current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest satellite version."""
     sat = vault(spark, folder).sat_customer_details
     return history.current_rows(sat, "CUSTOMER_HK", [LDTS, "CUSTOMER_HASHDIFF"])
 
@@ -284,14 +316,17 @@ def new_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- extracts ------------------------------------------------------------------
 def first_n_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """All typed order rows of the ten lowest order keys."""
     return extract.first_n(conform_orders(order_landing(spark, folder)), "O_ORDERKEY", 10)
 
 
 def key_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Order keys ranked 101 to 200 in key order, with their rank."""
     return extract.key_slice(conform_orders(order_landing(spark, folder)), "O_ORDERKEY", 2, 100)
 
 
 def keyset_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 order keys following the highest key of the first page."""
     typed = conform_orders(order_landing(spark, folder))
     after = extract.key_slice(typed, "O_ORDERKEY", 1, 100).agg(F.max("O_ORDERKEY")).scalar()
     return extract.next_batch(typed, "O_ORDERKEY", after, 100)
@@ -299,11 +334,13 @@ def keyset_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- business vault and marts ------------------------------------------------------
 def business_sat_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's current version with nation and region names."""
     nation, region = names(spark, folder)
     return enrich_current_customer(vault(spark, folder).sat_customer_details, nation, region)
 
 
 def _marts(spark: SparkSession, folder: str):
+    """The one-pass vault with its customer dimension, order dimension and fact."""
     v = vault(spark, folder)
     nation, region = names(spark, folder)
     bvc = enrich_current_customer(v.sat_customer_details, nation, region)
@@ -314,14 +351,17 @@ def _marts(spark: SparkSession, folder: str):
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: current attributes of every hub customer."""
     return _marts(spark, folder)[1]
 
 
 def dim_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Order dimension: latest business-satellite version of every hub order."""
     return _marts(spark, folder)[2]
 
 
 def fct_customer_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-order fact: link rows as business keys."""
     return _marts(spark, folder)[3]
 
 
@@ -351,6 +391,7 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reassigned_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders linked to two or more customers."""
     v = vault(spark, folder)
     g = v.link_customer_order.groupBy("ORDER_HK").agg(
         F.count(F.lit(1)).cast("bigint").alias("CUSTOMERS"),
@@ -360,6 +401,7 @@ def reassigned_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Business-satellite versions whose tier differs from the order's previous version."""
     bv = vault(spark, folder).bv_sat_order
     w = Window.partitionBy("ORDER_HK").orderBy(F.col(LDTS), F.col("ORDER_HASHDIFF"))
     s = bv.select("ORDER_HK", LDTS, F.lag("ORDER_PRIORITY_BUCKET").over(w).alias("PREV_BUCKET"), "ORDER_PRIORITY_BUCKET")
@@ -367,6 +409,7 @@ def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity period of every customer satellite version."""
     sat = vault(spark, folder).sat_customer_details.select("CUSTOMER_HK", "CUSTOMER_HASHDIFF", LDTS)
     nxt = history.neighbour_value(sat, "CUSTOMER_HK", [LDTS, "CUSTOMER_HASHDIFF"], LDTS, "VALID_TO", following=True)
     return nxt.select("CUSTOMER_HK", "CUSTOMER_HASHDIFF", F.col(LDTS).alias("VALID_FROM"), "VALID_TO") \
@@ -384,6 +427,7 @@ def satellite_reversions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_link_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers referenced by links but absent from the customer hub."""
     v = vault(spark, folder)
     orph = quality.orphans(v.link_customer_order, "CUSTOMER_HK", v.hub_customer, "CUSTOMER_HK")
     g = orph.groupBy("CUSTOMER_HK").agg(F.count(F.lit(1)).cast("bigint").alias("LINKS"), F.min(LDTS).alias("FIRST_LINKED"))
@@ -394,6 +438,7 @@ def orphan_link_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of satellite versions per customer."""
     sat = vault(spark, folder).sat_customer_details
     per_key = sat.groupBy("CUSTOMER_HK").agg(F.count(F.lit(1)).alias("VERSIONS"))
     g = per_key.groupBy("VERSIONS").agg(F.count(F.lit(1)).cast("bigint").alias("CUSTOMERS"))
@@ -403,6 +448,7 @@ def customer_version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Vault rows per table and load day."""
     v = vault(spark, folder)
     parts = [
         v.table(t).groupBy(F.to_date(LDTS).alias("LOAD_DAY")).agg(F.count(F.lit(1)).cast("bigint").alias("ROWS"))
@@ -425,12 +471,14 @@ def as_of_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pit_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hub customer key with every spine day."""
     v = vault(spark, folder)
     first, last = pit.spine_bounds(v.sat_customer_details, SPINE_TODAY)
     return pit.pit_grid(v.hub_customer, "CUSTOMER_HK", first, last)
 
 
 def customer_pit(v: Vault, first, last) -> DataFrame:
+    """Customer PIT pointers over the spine days from ``first`` to ``last``."""
     return pit.pit(v.hub_customer, "CUSTOMER_HK", {"SAT_CUSTOMER_DETAILS": v.sat_customer_details}, first, last)
 
 
@@ -462,6 +510,7 @@ def _customer_state_at(v: Vault, at: str) -> DataFrame:
 
 
 def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hub customer's attributes as of the chosen as-of time, through PIT pointers."""
     v = vault(spark, folder)
     st = _customer_state_at(v, STATE_AT).drop("AS_OF_DATE", "SAT_CUSTOMER_DETAILS_PK", "SAT_CUSTOMER_DETAILS_LDTS")
     return v.hub_customer.select("CUSTOMER_HK", "C_CUSTKEY").join(st, "CUSTOMER_HK", "left").select(
@@ -469,6 +518,7 @@ def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension on every spine day, from PIT pointers by equi-joins."""
     v = vault(spark, folder)
     nation, region = names(spark, folder)
     first, last = pit.spine_bounds(v.sat_customer_details, SPINE_TODAY)
@@ -496,12 +546,14 @@ def orders_by_region_tier_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _order_pit(v: Vault) -> DataFrame:
+    """Order PIT with pointers into the order satellite and the business satellite."""
     first, last = pit.spine_bounds(v.sat_order_details, SPINE_TODAY)
     return pit.pit(v.hub_order, "ORDER_HK",
                    {"SAT_ORDER_DETAILS": v.sat_order_details, "BV_SAT_ORDER": v.bv_sat_order}, first, last)
 
 
 def pit_order_two_sats(spark: SparkSession, folder: str) -> DataFrame:
+    """Order PIT with two pointer pairs, stored by replacement."""
     v = vault(spark, folder)
     store = scratch_store(spark, "pit-order")
     store.replace(_order_pit(v), "pit_order")
@@ -509,6 +561,7 @@ def pit_order_two_sats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_counts_by_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per tier on every as-of day, from the business-satellite pointers."""
     v = vault(spark, folder)
     rows = _order_pit(v).where(F.col("BV_SAT_ORDER_LDTS").isNotNull())
     st = pit.state_as_of(rows, v.bv_sat_order, "ORDER_HK", "ORDER_HASHDIFF", "BV_SAT_ORDER")
@@ -517,6 +570,7 @@ def tier_counts_by_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- checks ----------------------------------------------------------------------
 def _union(parts: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -524,6 +578,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Values repeated in columns that must be unique."""
     v, dc, do, _ = _marts(spark, folder)
     return _union([
         quality.unique(v.hub_customer, "CUSTOMER_HK", "hub_customer"),
@@ -536,6 +591,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of columns that must be filled, zeros included."""
     v = vault(spark, folder)
     return _union([
         quality.not_null(v.hub_customer, v.hub_customer.columns, "hub_customer"),
@@ -564,6 +620,7 @@ def _pit_table(spark: SparkSession, folder: str, v: Vault) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows without a parent, per checked relationship."""
     v = vault(spark, folder)
     p = _pit_table(spark, folder, v)
     return _union([
@@ -580,6 +637,7 @@ ORDER_PRIORITIES = ("1-URGENT", "2-HIGH", "3-MEDIUM", "4-NOT SPECIFIED", "5-LOW"
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside accepted lists, with counts."""
     _, _, do, _ = _marts(spark, folder)
     typed = conform_orders(order_landing(spark, folder))
     return _union([
@@ -590,6 +648,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated combinations where the grain must be unique."""
     v = vault(spark, folder)
     p = _pit_table(spark, folder, v)
     return _union([
@@ -600,18 +659,21 @@ def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_tier1_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Business-satellite rows labelled Tier-1 that break the Tier-1 rule."""
     bv = _first_load_table(spark, folder, "bv_sat_order")
     bad = quality.rule_violations(bv, F.col("ORDER_PRIORITY_BUCKET") == F.lit("Tier-1"), tier1_violation())
     return bad.select("ORDER_HK", LDTS, "O_ORDERPRIORITY", "O_TOTALPRICE", "ORDER_PRIORITY_BUCKET")
 
 
 def duplicate_hashdiffs(spark: SparkSession, folder: str) -> DataFrame:
+    """(key, hashdiff) pairs stored more than once in either satellite."""
     v = vault(spark, folder)
     return quality.repeated_pairs(v.sat_customer_details, "CUSTOMER_HK", "CUSTOMER_HASHDIFF", "sat_customer_details") \
         .unionByName(quality.repeated_pairs(v.sat_order_details, "ORDER_HK", "ORDER_HASHDIFF", "sat_order_details"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest load time and age of each landing table, with a warning past 24 hours."""
     return quality.freshness(cust_landing(spark, folder), "ldts", FRESHNESS_NOW, 24, "cust_landing").unionByName(
         quality.freshness(order_landing(spark, folder), "ldts", FRESHNESS_NOW, 24, "order_landing"))
 
@@ -681,12 +743,14 @@ def vault_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a second, full re-reading run inserts after a first run up to the split time."""
     _, inserted, totals = jobs.two_run_load(spark, cust_landing(spark, folder), order_landing(spark, folder), SPLIT_TS)
     rows = [(t, inserted.get(t, 0), totals[t]) for t in VAULT_TABLE_ORDER]
     return spark.createDataFrame(rows, "TABLE_NAME string, INSERTED bigint, TOTAL bigint")
 
 
 def vault_repeat_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a repeat of a finished load inserts (none) and table sizes after it."""
     _, inserted, totals = jobs.repeat_load(spark, cust_landing(spark, folder), order_landing(spark, folder))
     rows = [(t, inserted.get(t, 0), totals[t]) for t in VAULT_TABLE_ORDER]
     return spark.createDataFrame(rows, "TABLE_NAME string, INSERTED bigint, TOTAL bigint")
@@ -703,6 +767,7 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_customers_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Vault sizes, fact rows and orphan links after each step of the late-customers scenario."""
     nation, region = names(spark, folder)
     rows = jobs.late_customers(spark, cust_landing(spark, folder), order_landing(spark, folder), nation, region,
                                "2026-01-06 00:00:00", SPLIT_TS)
@@ -720,6 +785,7 @@ def orders_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_rounding_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop-folder prices that lose cents when landed at whole-unit scale."""
     from vaultline.sources.csv_drop import earliest_copies, parse_lines
 
     parsed = parse_lines(earliest_copies(read_table(spark, folder, "order_csv_drop")))
@@ -790,6 +856,7 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Business records staged more than once with the same payload, per feed and key."""
     def dups(staged: DataFrame, feed: str, hk: str, hd: str) -> DataFrame:
         g = staged.where(F.col(hk).isNotNull()).groupBy(hk, hd).agg(
             F.count(F.lit(1)).cast("bigint").alias("N"), F.count_distinct(LDTS).cast("bigint").alias("LOADS"))
@@ -844,6 +911,7 @@ def direct_feed_stages(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def direct_feed_vault(spark: SparkSession, folder: str) -> Vault:
+    """The vault loaded from the typed source tables at one load time."""
     from vaultline.plans.load import load_staged
 
     sc, so = direct_feed_stages(spark, folder)
@@ -853,12 +921,14 @@ def direct_feed_vault(spark: SparkSession, folder: str) -> Vault:
 
 
 def direct_feed_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Vault table sizes after a direct-feed load."""
     v = direct_feed_vault(spark, folder)
     rows = [(t, v.table(t).count()) for t in VAULT_TABLE_ORDER]
     return spark.createDataFrame(rows, "TABLE_NAME string, ROWS bigint")
 
 
 def direct_feed_orders_by_region_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report over the direct-feed vault."""
     v = direct_feed_vault(spark, folder)
     return report_over(v, read_table(spark, folder, "nation"), read_table(spark, folder, "region"))
 
