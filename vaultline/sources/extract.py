@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.session import BROADCAST_MAX_ROWS
+
 
 def _keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).select(key).distinct()
@@ -21,8 +23,10 @@ def first_n(df: DataFrame, key: str, n: int) -> DataFrame:
     if n <= 0:
         return df
     keys = _keys(df, key).orderBy(key).limit(n)
-    # At most n keys: a broadcast of proven size.
-    return df.join(F.broadcast(keys), key, "left_semi")
+    # At most n keys: broadcast when that bound is small, shuffle otherwise.
+    if n <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+    return df.join(keys, key, "left_semi")
 
 
 def key_slice(df: DataFrame, key: str, batch: int, size: int) -> DataFrame:
