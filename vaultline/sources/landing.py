@@ -93,11 +93,6 @@ def flatten_customers(cust_landing: DataFrame) -> DataFrame:
     )
 
 
-def json_field_names(df: DataFrame, json_col: str) -> DataFrame:
-    """Top-level field names of each JSON object record (NULL when not an object)."""
-    return df.withColumn("FIELD_NAMES", F.json_object_keys(F.col(json_col)))
-
-
 def conform_orders(order_landing: DataFrame, *, keep_lineage: bool = False) -> DataFrame:
     """Orders landing rows with the source's types, NULL load times left out.
 
