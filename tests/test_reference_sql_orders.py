@@ -1,4 +1,4 @@
-"""Order-side jobs against their reference SQL, run by DuckDB over the same landing tables."""
+"""Jobs against their reference SQL, run by DuckDB over the same landing tables."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -31,6 +31,7 @@ JOBS = {
     "high_water_filter": q.high_water_filter,
     "business_sat_order_per_key": q.business_sat_order_per_key,
     "source_freshness": q.source_freshness,
+    "hub_customer": q.hub_customer,
 }
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for order-side jobs, written straight from their definitions.
+"""Reference SQL (DuckDB dialect) for order-side jobs and the customer hub, written from their definitions.
 
 Each constant states, over the landing tables registered as views under their own names, what
 the job of the same purpose returns.  They are independent of the DataFrame code (windows
@@ -191,3 +191,30 @@ REFERENCE_SQL = {
     "business_sat_order_per_key": PER_KEY_BUSINESS_ROWS_SQL,
     "source_freshness": LANDING_FRESHNESS_SQL,
 }
+
+# Customer landing rows that stage: JSON objects with a load time whose present fields type.
+# Integer fields take an integral number or integer text (blank text is NULL); the balance
+# takes numeric text or a number.
+_CUSTOMER_FIELDS = """fields AS (
+  SELECT ldts, rsrc, raw_json,
+         json_extract_string(raw_json, '$.C_CUSTKEY') AS k,
+         json_extract_string(raw_json, '$.C_NATIONKEY') AS n,
+         json_extract_string(raw_json, '$.C_ACCTBAL') AS b
+  FROM cust_landing
+  WHERE json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' AND ldts IS NOT NULL)"""
+
+_INTEGER_OK = "({x} IS NULL OR TRIM({x}) = '' OR regexp_full_match(TRIM({x}), '[+-]?[0-9]+(\\.0+)?'))"
+
+CUSTOMER_HUB_SQL = f"""WITH {_CUSTOMER_FIELDS},
+staged AS (
+  SELECT CAST(CAST(NULLIF(TRIM(k), '') AS DECIMAL(38,1)) AS DECIMAL(38,0)) AS C_CUSTKEY,
+         CAST(ldts AS TIMESTAMP) AS LOAD_DATETIME, rsrc AS RECORD_SOURCE
+  FROM fields
+  WHERE {_INTEGER_OK.format(x='k')} AND {_INTEGER_OK.format(x='n')}
+    AND (b IS NULL OR TRY_CAST(TRIM(b) AS DECIMAL(12,2)) IS NOT NULL)),
+keyed AS (SELECT *, unhex(sha1(CAST(C_CUSTKEY AS VARCHAR))) AS CUSTOMER_HK FROM staged WHERE C_CUSTKEY IS NOT NULL)
+SELECT CUSTOMER_HK, C_CUSTKEY, LOAD_DATETIME, RECORD_SOURCE FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY CUSTOMER_HK ORDER BY LOAD_DATETIME, RECORD_SOURCE) AS rn FROM keyed)
+WHERE rn = 1"""
+
+REFERENCE_SQL["hub_customer"] = CUSTOMER_HUB_SQL
