@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,15 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
 
-    Vault tables, checkpoints and stream progress live below it.  Raises when
-    the session names no checkpoint directory.
+    Vault tables, checkpoints and stream progress live below it.  A session that runs in one
+    process (a ``local`` master) and names no folder gets a temporary one, once; on a cluster a
+    missing setting is an error, since executors cannot see each other's disks.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vaultline-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
