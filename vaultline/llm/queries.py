@@ -6,8 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.llm import exact_dedup, packing, sentencepiece_codec, token_files
-from vaultline.llm.tables import new_folder
+from vaultline.llm import (
+    exact_dedup,
+    language,
+    near_duplicate_join,
+    ngram_model,
+    packing,
+    quality_rules,
+    sentencepiece_codec,
+    sharding,
+    token_files,
+    toxicity_model,
+)
+from vaultline.llm.tables import fold, new_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +50,43 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(docs, "token-files")
     token_files.write_token_files(docs, path, _tokenizer("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out from learning."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 3) == 1
+    return language.identify_languages(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document's quality from the votes of simple rules."""
+    judged = quality_rules.judge_quality(_documents(spark, folder))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the labels is held out from learning."""
+    held_out = fold("doc_id", 5) == 0
+    scored = toxicity_model.score_toxicity(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as shards of at most 32 MB of text and list where each document went."""
+    docs = _documents(spark, folder)
+    path = new_folder(docs, "shards")
+    sharding.write_shards(docs, path, 32 << 20)
+    return spark.read.parquet(path).select("doc_id", "shard", "shard_bytes", "oversized")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80 percent of their five-word sequences."""
+    return near_duplicate_join.near_duplicates(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a word n-gram model; a fifth of the documents is held out from training."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 5) == 1
+    return ngram_model.score_texts(docs, ~held_out).withColumn("held_out", fold("doc_id", 5) == 1)

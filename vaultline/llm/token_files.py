@@ -52,10 +52,10 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     return out.tobytes()
 
 
-def unpack_bits(packed: np.ndarray, bits: int) -> np.ndarray:
+def unpack_bits(packed: np.ndarray, bits: int, kind: type = np.uint32) -> np.ndarray:
     """All ids of a packed byte array, padding included."""
     rows = packed.reshape(-1, bits)
-    out = np.empty((len(rows), 8), np.uint32)
+    out = np.empty((len(rows), 8), kind)
     for lane in range(8):
         byte, shift = divmod(lane * bits, 8)
         value = np.zeros(len(rows), np.uint64)
