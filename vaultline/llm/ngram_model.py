@@ -31,6 +31,16 @@ END_HASH = 0x9E3779B97F4A7C15
 STEP = 32
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers byte by byte: all lowest bytes first.  Compression then removes the many zero bytes."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 class EliasFano:
     """A monotone sequence of integers in about two bits an item more than their spacing needs."""
 
@@ -57,6 +67,10 @@ class EliasFano:
         return values, 32 + size + packed
 
 
+def _codes(shares: np.ndarray) -> np.ndarray:
+    return np.clip(255 + np.rint(STEP * np.log10(shares)), 1, 255).astype(np.uint8)
+
+
 def build_trie(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray) -> tuple[bytes, int, int]:
     """One part of the trie from (context hash, successor hash, count) triples; also its tokens and contexts."""
     words, rank = np.unique(contexts, return_inverse=True)
@@ -67,10 +81,10 @@ def build_trie(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray)
     once, twice = (seen == 1).sum(), (seen == 2).sum()
     discount = once / (once + 2 * twice) if once else 0.5
     share = np.maximum(seen - discount, 1e-3) / np.repeat(totals, np.diff(first))
-    codes = np.clip(255 + np.rint(STEP * np.log10(share)), 1, 255).astype(np.uint8)
-    backoff = (discount * np.diff(first) / totals).astype(np.float32)
+    codes = _codes(share)
+    backoff = _codes(discount * np.diff(first) / totals)
     levels = [EliasFano.encode(words), EliasFano.encode(first), EliasFano.encode(pairs)]
-    return b"".join([*levels, totals.astype(np.float64).tobytes(), backoff.tobytes(), codes.tobytes()]), int(totals.sum()), len(words)
+    return b"".join([*levels, totals.astype(np.int64).tobytes(), backoff.tobytes(), codes.tobytes()]), int(totals.sum()), len(words)
 
 
 class Trie:
@@ -87,9 +101,9 @@ class Trie:
         self._pairs, size = EliasFano.decode(self._map[at:])
         at += size
         n = len(self.words)
-        self.totals = np.frombuffer(self._map[at:at + 8 * n], np.float64)
-        self.backoff = np.frombuffer(self._map[at + 8 * n:at + 12 * n], np.float32)
-        self._codes = np.frombuffer(self._map[at + 12 * n:], np.uint8)
+        self.totals = np.frombuffer(self._map[at:at + 8 * n], np.int64)
+        self.backoff = np.frombuffer(self._map[at + 8 * n:at + 9 * n], np.uint8)
+        self._codes = np.frombuffer(self._map[at + 9 * n:], np.uint8)
 
     def find(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count and back-off weight of each context, and the probability code of each successor."""
@@ -98,7 +112,7 @@ class Trie:
         wanted = np.repeat(rank, sizes).astype(np.uint64) << np.uint64(32) | successors
         place = np.minimum(np.searchsorted(self._pairs, wanted), len(self._pairs) - 1)
         hit = (self._pairs[place] == wanted) & np.repeat(known, sizes)
-        return np.where(known, self.totals[rank], 0), np.where(known, self.backoff[rank], 1).astype(np.float32), np.where(hit, self._codes[place], 0).astype(np.uint8)
+        return np.where(known, self.totals[rank], 0), np.where(known, self.backoff[rank], 255).astype(np.uint8), np.where(hit, self._codes[place], 0).astype(np.uint8)
 
 
 BLOCK_SCHEMA = "block string, ids binary, lengths binary, train binary, codes binary, words binary"
@@ -116,7 +130,7 @@ def read_blocks(docs: DataFrame, train: Column, id_column: str, text_column: str
         def block() -> pa.RecordBatch:
             words = np.array([END_HASH, *(xxhash.xxh64_intdigest(w) for w in list(known)[1:])], np.uint64)
             values = [f"{TaskContext.get().partitionId()}-{number}", np.array(ids, np.int64).tobytes(), np.array(lengths, np.int64).tobytes(),
-                      np.array(flags, np.uint8).tobytes(), np.concatenate(codes).tobytes(), words.tobytes()]
+                      np.array(flags, np.uint8).tobytes(), _planes(np.concatenate(codes)), words.tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([values[0]]), *(pa.array([v], pa.binary()) for v in values[1:])], ["block", "ids", "lengths", "train", "codes", "words"])
 
         for batch in batches:
@@ -161,7 +175,7 @@ def word_pairs(blocks: DataFrame, parts: int, training: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                codes, words = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["words"], np.uint64)
+                codes, words = _from_planes(row["codes"], np.int32), np.frombuffer(row["words"], np.uint64)
                 keys, words, _ = _pair_keys(codes, words, parts)
                 if training:
                     keys = keys[np.repeat(np.frombuffer(row["train"], bool), np.frombuffer(row["lengths"], np.int64))]
@@ -173,7 +187,7 @@ def word_pairs(blocks: DataFrame, parts: int, training: bool) -> DataFrame:
                 for part in np.flatnonzero(np.diff(cuts)):
                     a, b = cuts[part], cuts[part + 1]
                     low, top = borders[a], borders[b]
-                    out.append((int(part), row["block"], contexts[a:b].tobytes(), sizes[a:b].astype(np.uint32).tobytes(), pairs[low:top].astype(np.uint32).tobytes(), counts[low:top].astype(np.uint32).tobytes() if training else b""))
+                    out.append((int(part), row["block"], contexts[a:b].tobytes(), _planes(sizes[a:b].astype(np.uint32)), pairs[low:top].astype(np.uint32).tobytes(), _planes(counts[low:top].astype(np.uint32)) if training else b""))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.string(), *[pa.binary()] * 4))], ["part", "block", "contexts", "sizes", "successors", "counts"])
 
@@ -184,11 +198,15 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _joined_planes(column: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([_from_planes(data, kind) for data in column])
+
+
 def train_trie(blocks: DataFrame, parts: int) -> DataFrame:
     """The trie of the blocks' training texts, stored: part, trie, tokens and types."""
     def build(group: pd.DataFrame) -> pd.DataFrame:
-        contexts = np.repeat(_joined(group["contexts"], np.uint64), _joined(group["sizes"], np.uint32))
-        trie, tokens, types = build_trie(contexts, _joined(group["successors"], np.uint32), _joined(group["counts"], np.uint32))
+        contexts = np.repeat(_joined(group["contexts"], np.uint64), _joined_planes(group["sizes"], np.uint32))
+        trie, tokens, types = build_trie(contexts, _joined(group["successors"], np.uint32), _joined_planes(group["counts"], np.uint32))
         return pd.DataFrame({"part": group["part"].iloc[:1], "trie": [trie], "tokens": [tokens], "types": [types]})
 
     return stored(word_pairs(blocks, parts, True).groupBy("part").applyInPandas(build, "part int, trie binary, tokens long, types long"), "ngram-trie")
@@ -215,22 +233,22 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
         trie = Trie(part["trie"].iloc[0]) if len(part) else None
         rows = []
         for row in asked.itertuples():
-            contexts, sizes, successors = np.frombuffer(row.contexts, np.uint64), np.frombuffer(row.sizes, np.uint32), np.frombuffer(row.successors, np.uint32)
-            found = trie.find(contexts, sizes, successors) if trie else (np.zeros(len(contexts)), np.ones(len(contexts), np.float32), np.zeros(len(successors), np.uint8))
-            rows.append((row.block, row.part, *(f.tobytes() for f in found)))
+            contexts, sizes, successors = np.frombuffer(row.contexts, np.uint64), _from_planes(row.sizes, np.uint32), np.frombuffer(row.successors, np.uint32)
+            found = trie.find(contexts, sizes, successors) if trie else (np.zeros(len(contexts), np.int64), np.full(len(contexts), 255, np.uint8), np.zeros(len(successors), np.uint8))
+            rows.append((row.block, row.part, _planes(found[0]), found[1].tobytes(), found[2].tobytes()))
         return pd.DataFrame(rows, columns=["block", "part", "seen", "backoff", "codes"])
 
     answers = word_pairs(blocks, parts, False).groupBy("part").cogroup(model.groupBy("part")).applyInPandas(answer, "block string, part int, seen binary, backoff binary, codes binary")
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, found = texts.iloc[0], found.sort_values("part")
-        codes, lengths = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["lengths"], np.int64)
+        codes, lengths = _from_planes(row["codes"], np.int32), np.frombuffer(row["lengths"], np.int64)
         keys, _, rank = _pair_keys(codes, np.frombuffer(row["words"], np.uint64), parts)
         pair = np.unique(keys, return_inverse=True)[1]
-        seen = _joined(found["seen"], np.float64)[rank.astype(np.int64)][codes]
+        seen = _joined_planes(found["seen"], np.int64)[rank.astype(np.int64)][codes]
         single = (seen + 0.5) / (tokens + 0.5 * (types + 1))
         code = _joined(found["codes"], np.uint8)[pair]
-        both = np.where(code > 0, 10 ** ((code - 255.0) / STEP), 0) + _joined(found["backoff"], np.float32)[(keys >> np.uint64(32)).astype(np.int64)] * single
+        both = np.where(code > 0, 10 ** ((code - 255.0) / STEP), 0) + 10 ** ((_joined(found["backoff"], np.uint8) - 255.0) / STEP)[(keys >> np.uint64(32)).astype(np.int64)] * single
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({"id": np.frombuffer(row["ids"], np.int64), "n_tokens": lengths, "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts), "train_tokens": tokens,
                              "base_score": np.add.reduceat(np.log10(single), starts), "score": np.add.reduceat(np.log10(both), starts)})
