@@ -38,14 +38,11 @@ def main(argv: list[str] | None = None) -> int:
                               read_table(spark, args.landing, "order_landing"))
         print(json.dumps(inserted))
         return 0
-    from vaultline.plans.queries import CheckFailed, check_suite
-
-    try:
-        check_suite(spark, args.landing, fail_on_error=True).show(truncate=False)
-    except CheckFailed as err:
-        print(err, file=sys.stderr)
-        return 1
-    return 0
+    from vaultline.plans.queries import check_suite
+
+    results = check_suite(spark, args.landing)
+    results.show(100, truncate=False)
+    return int(results.where("STATUS = 'fail'").count() > 0)
 
 
 if __name__ == "__main__":

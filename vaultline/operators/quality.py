@@ -116,7 +116,10 @@ def freshness(df: DataFrame, column: str, now: str, warn_after_hours: float, sou
     """SOURCE, MAX_LDTS, AGE_HOURS, STATUS ('warn' when older than the limit or empty)."""
     nowc = F.lit(now).cast("timestamp_ntz")
     m = df.agg(F.max(column).alias("MAX_LDTS"))
-    age = (F.unix_micros(nowc.cast("timestamp")) - F.unix_micros(F.col("MAX_LDTS").cast("timestamp"))) / F.lit(3.6e9)
+    # An interval between zone-free times, so no clock change of the session's zone enters.
+    gap = nowc - F.col("MAX_LDTS").cast("timestamp_ntz")
+    day, hour, minute, second = (F.extract(F.lit(unit), gap).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    age = day * 24 + hour + minute / 60 + second / 3600
     return m.select(
         F.lit(source).alias("SOURCE"), F.col("MAX_LDTS"), age.cast("double").alias("AGE_HOURS"),
     ).withColumn(

@@ -35,7 +35,7 @@ from vaultline.plans import jobs
 from vaultline.plans.load import load_reference, load_vault, LoadOptions
 from vaultline.plans.staging import stage_customer as _stage_customer, stage_orders as _stage_orders
 from vaultline.plans.store import VaultStore
-from vaultline.plans.vault import Vault, first_load_store, scratch_store
+from vaultline.plans.vault import Vault, delivery_id, first_load_store, scratch_store
 from vaultline.sources import extract
 from vaultline.sources.landing import conform_orders, flatten_customers, read_table
 
@@ -70,8 +70,8 @@ def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault(spark: SparkSession, folder: str) -> Vault:
-    """The first load of both landing feeds, stored once per folder and session."""
-    store = first_load_store(spark, cust_landing(spark, folder), order_landing(spark, folder), folder)
+    """The first load of both landing feeds, stored once per delivery and session."""
+    store = first_load_store(spark, cust_landing(spark, folder), order_landing(spark, folder))
     return Vault.from_store(store)
 
 
@@ -606,8 +606,9 @@ _PIT_STORES: dict[str, str] = {}
 
 
 def _pit_table(spark: SparkSession, folder: str, v: Vault) -> DataFrame:
-    """The customer PIT over the one-pass vault of ``folder``, stored once per session."""
-    root = _PIT_STORES.get(folder)
+    """The customer PIT over the one-pass vault of ``folder``, stored once per delivery and session."""
+    source = delivery_id(cust_landing(spark, folder), order_landing(spark, folder))
+    root = _PIT_STORES.get(source)
     if root is not None:
         stored = VaultStore(spark, root).read("pit_customer")
         if stored is not None:
@@ -615,7 +616,7 @@ def _pit_table(spark: SparkSession, folder: str, v: Vault) -> DataFrame:
     first, last = pit.spine_bounds(v.sat_customer_details, SPINE_TODAY)
     store = scratch_store(spark, "pit-check")
     store.replace(customer_pit(v, first, last), "pit_customer")
-    _PIT_STORES[folder] = store.root
+    _PIT_STORES[source] = store.root
     return store.read("pit_customer")
 
 
@@ -793,7 +794,7 @@ def price_rounding_loss(spark: SparkSession, folder: str) -> DataFrame:
     change = F.abs(F.col("WRITTEN_PRICE") - F.col("o_totalprice"))
     return ok.agg(
         F.count(F.lit(1)).cast("bigint").alias("LINES"),
-        F.count_if(F.col("WRITTEN_PRICE") != F.floor("WRITTEN_PRICE")).cast("bigint").alias("ROUNDED"),
+        F.count_if("WRITTEN_FRACTION").cast("bigint").alias("ROUNDED"),
         F.coalesce(F.max(change), F.lit(0)).cast("decimal(12,2)").alias("MAX_ABS_CHANGE"),
     )
 

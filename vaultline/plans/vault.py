@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.model import VAULT_TABLES
 from vaultline.plans.load import LoadOptions, load_vault
@@ -39,13 +40,23 @@ def scratch_store(spark: SparkSession, label: str) -> VaultStore:
 _FIRST_LOADS: dict[tuple[str, str], str] = {}
 
 
-def first_load_store(spark: SparkSession, cust_landing: DataFrame, order_landing: DataFrame, source_id: str) -> VaultStore:
-    """A store holding the first load of both feeds, built once per source and session.
+def delivery_id(*tables: DataFrame) -> str:
+    """A digest of the files behind ``tables``: their paths, sizes and modification times."""
+    parts = []
+    for table in tables:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        n, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        parts.append(f"{n}:{digest}")
+    return "/".join(parts)
 
-    ``source_id`` names the delivery (for example its folder); later calls with the
-    same id reuse the stored vault instead of loading again.
+
+def first_load_store(spark: SparkSession, cust_landing: DataFrame, order_landing: DataFrame) -> VaultStore:
+    """A store holding the first load of both feeds, built once per delivery and session.
+
+    Later calls reuse the stored vault as long as the landing files are the same; once
+    files are added or replaced the vault is loaded again.
     """
-    key = (shared_root(spark), source_id)
+    key = (shared_root(spark), delivery_id(cust_landing, order_landing))
     root = _FIRST_LOADS.get(key)
     if root is not None:
         store = VaultStore(spark, root)
