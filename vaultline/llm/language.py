@@ -38,7 +38,9 @@ def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def codewords(classes: int, seed: int = 5) -> np.ndarray:
     """A matrix of +1 and -1, a row per class: of many random ones that with the greatest least distance."""
-    width = min(2 ** (classes - 1) - 1, 7 + 4 * classes.bit_length()) if classes > 1 else 1
+    if classes == 1:
+        return np.ones((1, 1), int)
+    width = min(2 ** (classes - 1) - 1, 7 + 4 * classes.bit_length())
     if width == 2 ** (classes - 1) - 1:  # few classes: every way to divide them
         return np.array([[1 if c == 0 or not (k >> (c - 1)) & 1 else -1 for k in range(1, width + 1)] for c in range(classes)])
     rng = np.random.default_rng(seed)
