@@ -21,8 +21,7 @@ from vaultline.llm.toxicity_model import score_toxicity
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    good = judge_quality(docs).filter("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    return judge_quality(docs, carry=tuple(docs.columns)).filter("kept").select(*(F.col(f"carried_{c}").alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +37,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    first = near_duplicates(docs).filter("class_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    others = near_duplicates(docs).filter("class_id <> doc_id").select("doc_id")  # few, so the texts rarely move
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

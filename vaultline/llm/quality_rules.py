@@ -48,18 +48,20 @@ def _count_repeated(rows: DataFrame) -> DataFrame:
     return starts.withColumn("n_repeat_words", F.coalesce(F.aggregate(covers, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long")).drop("starts")
 
 
-def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Counts over whole texts, one row per document; null texts count as empty.
 
     n_words and word_chars (words and their code points), n_symbols, n_lines and n_dup_lines (lines
     with a word, and those equal to an earlier one), n_repeat_words (words in 3-word windows found
-    twice or more), n_capitals and n_stops (sentence ends).
+    twice or more), n_capitals and n_stops (sentence ends).  Columns named in ``carry`` come along
+    as ``carried_`` and their name.
     """
-    split = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).select(
-        "id", "text", F.array_remove(F.split("text", SPACES), "").alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
+    kept = [f"carried_{c}" for c in carry]
+    split = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carry)).select(
+        "id", "text", *kept, F.array_remove(F.split("text", SPACES), "").alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     return _count_repeated(split.select(
-        "id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "id", *kept, F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count("[#*$%&|<>]").alias("n_symbols"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"), count("[.!?]").alias("n_stops"),
@@ -99,14 +101,14 @@ def learn_rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int
     return weights
 
 
-def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Statistics, votes, the posterior probability ``good`` and the verdict ``kept`` per document.
 
     ``base_failed`` marks texts below ``MIN_WORDS`` words or with more than ``MAX_REPEAT_PERCENT``
     percent of words in repeated 3-word windows; they are never kept.  Rows are kept one to one,
     repeated and null ids included.
     """
-    voted = stored(votes(text_statistics(docs, id_column, text_column)), "quality-votes")
+    voted = stored(votes(text_statistics(docs, id_column, text_column, carry)), "quality-votes")
     names = [f"vote_{r}" for r in RULES]
     # At most three to the power of the number of rules.
     patterns = [(tuple(row[n] for n in names), row["n"]) for row in voted.groupBy(*names).agg(F.count("*").alias("n")).collect()]

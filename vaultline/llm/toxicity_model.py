@@ -122,16 +122,14 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array([bad[s] for s in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())], ["sign", "bad", "seen"])
 
 
-def learn_toxicity(labelled: DataFrame, max_labelled: int = 20_000, candidates: int = 2_000) -> ToxicityModel:
-    """Fit a model on at most about ``max_labelled`` whole labelled texts, drawn by a hash of the id.
+def learn_toxicity(sample: DataFrame, candidates: int = 1_000) -> ToxicityModel:
+    """Fit a model on whole labelled texts, which must be a sample of bounded size.
 
-    ``labelled`` has id, text and toxic (0 or 1).  Signs are chosen one after another: each must
+    ``sample`` has text and toxic (0 or 1).  Signs are chosen one after another: each must
     explain toxic documents that signs chosen before do not fully explain, which keeps words of a much-copied
     document out.
     """
-    labelled = labelled.filter("toxic is not null and text is not null")
-    total = labelled.count()
-    sample = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(10**9)) < int(1e9 * min(1.0, max_labelled / max(1, total))))
+    sample = sample.filter("text is not null")
     rows = sample.select("text", F.col("toxic").cast("int").alias("toxic"))
     counted = stored(rows.mapInArrow(_count_signs, "sign string, bad long, seen long").groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")), "toxicity-signs")
     framed = F.concat(F.lit(FRAME * 2), F.col("sign"), F.lit(FRAME))
@@ -150,7 +148,7 @@ def learn_toxicity(labelled: DataFrame, max_labelled: int = 20_000, candidates:
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
 
     marked = rows.mapInArrow(hits, "toxic int, found array<int>").toPandas()
-    y = marked["toxic"].to_numpy(dtype=float)
+    y = marked["toxic"].to_numpy(dtype=np.float32)
     has = np.zeros((len(marked), len(top)), np.float32)
     for i, found in enumerate(marked["found"]):
         has[i, found] = 1
@@ -169,6 +167,8 @@ def learn_toxicity(labelled: DataFrame, max_labelled: int = 20_000, candidates:
         pull = y - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30)))
         weights += 2 * (x.T @ pull - 0.001 * weights) / (x.sum(0) + 1)
         bias += 2 * pull.sum() / (len(y) + 1)
+    # A sign that no clean text has is enough by itself.
+    weights = np.where(clean[chosen] == 0, np.maximum(weights, 1 - bias), weights)
     return ToxicityModel(spelling, {top[c]: float(w) for c, w in zip(chosen, weights)}, float(bias))
 
 
@@ -176,12 +176,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, id_column:
                    carry: tuple[str, ...] = (), max_labelled: int = 20_000) -> DataFrame:
     """Score every whole text, learning from the labels of rows where ``train`` (on the id) holds.
 
+    At most about ``max_labelled`` labels are used, drawn by a hash of the id.
+
     ``labels`` has the id and ``toxic``.  Returns the id, score (0 to 1), predicted (1 from 0.5 on)
     and the columns named in ``carry``, one row per row of ``docs``.  Null texts count as empty; a
     text without any telling word gets the model's base score.
     """
-    marked = labels.filter(train).select(F.col(id_column).alias("id"), "toxic")
-    model = learn_toxicity(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(marked, "id"), max_labelled)
+    marked = labels.filter(train).filter("toxic is not null").select(F.col(id_column).alias("id"), "toxic")
+    share = int(1e9 * min(1.0, max_labelled / max(1, marked.count())))
+    sample = marked.filter(F.pmod(F.xxhash64("id"), F.lit(10**9)) < share)
+    # Bounded by max_labelled, give or take the luck of the hash.
+    model = learn_toxicity(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
