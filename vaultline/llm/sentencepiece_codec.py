@@ -132,6 +132,7 @@ class SentencePieceCodec:
         self._cut = not any(re.search(f"[^{MARK}]{MARK}", p) for p in self.pieces)
         self._encoder = PieceEncoder(self._encode_many, self._encode_word, keeps_space=True)
         self._judge = None
+        self._unchecked: list[tuple[str, list[int]]] = []
         # Words on which the two libraries differ.
         self.differing: set[str] = set()
         if check:
@@ -142,20 +143,21 @@ class SentencePieceCodec:
     def _encode_many(self, texts: list[str]) -> list[list[int]]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if self._judge:
-            for text, ids in zip(texts, found):
-                self._compare(text, ids)
+            self._unchecked += zip(texts, found)
         return found
 
     def _encode_word(self, word: str) -> list[int]:
         ids = [t.id for t in self._tokenizer.model.tokenize(word.replace(" ", MARK))]
         if self._judge:
-            self._compare(word, ids)
+            self._unchecked.append((word, ids))
         return ids
 
-    def _compare(self, text: str, ids: list[int]) -> None:
+    def _compare(self) -> None:
         # The other library adds the first space itself; a run of marks without one has no counterpart there.
-        if text.startswith(" ") == self.spec.dummy_prefix and self._judge.encode(text[self.spec.dummy_prefix:]) != ids:
-            self.differing.add(text.strip(" "))
+        new = [(text, ids) for text, ids in self._unchecked if text.startswith(" ") == self.spec.dummy_prefix]
+        self._unchecked = []
+        theirs = self._judge.encode([text[self.spec.dummy_prefix:] for text, _ in new], num_threads=1) if new else []
+        self.differing.update(text.strip(" ") for (text, ids), other in zip(new, theirs) if ids != other)
 
     def agrees(self, text: str) -> bool:
         """Whether both libraries encode every word of an encoded text alike."""
@@ -173,8 +175,12 @@ class SentencePieceCodec:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         ready = [self.normalise(t) for t in texts]
         if self._cut:
-            return list(self._encoder.encode(ready))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_many(ready)]
+            encoded = list(self._encoder.encode(ready))
+        else:
+            encoded = [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_many(ready)]
+        if self._judge:
+            self._compare()
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: markers become spaces again and byte pieces are joined into characters."""
