@@ -29,7 +29,7 @@ def integer(v):
     t = v.strip(" \t\n\r") if isinstance(v, str) else str(v)
     if t == "":
         return None
-    if not re.fullmatch(r"[+-]?[0-9]+(\.0+)?", t):
+    if not re.fullmatch(r"[+-]?[0-9]+" if isinstance(v, str) else r"[+-]?[0-9]+(\.0+)?", t):
         return BAD
     d = Decimal(t).to_integral_value()
     return d if abs(d) < Decimal(10) ** 38 else BAD

@@ -25,8 +25,8 @@ def test_daily_runs_insert_the_days_rows(spark, data_dir):
     f = folder(data_dir)
     cust, orders = q.cust_landing(spark, f), q.order_landing(spark, f)
     literal = jobs.daily_replay(spark, cust, orders, "2026-01-05", "2026-01-07")
-    one_pass = {(r.LOAD_DAY, r.TABLE_NAME): r.INSERTED for r in q.daily_vault_replay(spark, f).collect()}
-    assert literal and all(one_pass[(d, t)] == n for d, t, n in literal)
+    one_pass = {(r.LOAD_DAY, r.TABLE_NAME): r.ROWS for r in q.vault_volume_by_day(spark, f).collect()}
+    assert literal and all(one_pass.get((d, t), 0) == n for d, t, n in literal)
 
 
 def test_direct_feed_report_counts(spark, data_dir):

@@ -1,4 +1,4 @@
-"""The range-partitioned neighbour lookup against a plain per-key window, with one hot key."""
+"""The neighbour lookup by key and day against a plain per-key window, with one hot key."""
 
 import datetime as dt
 
@@ -16,12 +16,12 @@ def test_neighbour_matches_window_with_a_hot_key(spark):
     df = spark.createDataFrame(rows, "K string, T timestamp_ntz, V string")
     w = Window.partitionBy("K").orderBy("T", "V")
     want = df.select("K", "T", "V", F.lag("V").over(w).alias("P"), F.lead("T").over(w).alias("N"))
-    got = neighbour_value(df, "K", ["T", "V"], "V", "P", hot_key_rows=100)
-    got = neighbour_value(got, "K", ["T", "V"], "T", "N", following=True, hot_key_rows=100)
+    got = neighbour_value(df, "K", ["T", "V"], "V", "P")
+    got = neighbour_value(got, "K", ["T", "V"], "T", "N", following=True)
     assert sorted(got.select("K", "T", "V", "P", "N").collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
-def test_small_keys_take_the_plain_window(spark):
+def test_order_columns_without_a_day(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "K string, T int, V string")
     got = {(r.K, r.T): r.P for r in neighbour_value(df, "K", ["T"], "V", "P").collect()}
     assert got == {("a", 1): None, ("a", 2): "x", ("b", 1): None}

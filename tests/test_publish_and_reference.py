@@ -3,13 +3,20 @@
 from vaultline.plans import queries as q
 from vaultline.plans.load import load_reference
 from vaultline.plans.vault import scratch_store
+from vaultline.session import shared_root
 from vaultline.sources.landing import read_table
 
 
 def test_publish_marts_creates_queryable_views(spark, data_dir):
     counts = {r.VIEW_NAME: r.ROWS for r in q.publish_marts(spark, f"{data_dir}/sf0.001").collect()}
     assert set(counts) == {"dim_customer", "dim_order", "fct_customer_order"}
-    assert spark.table("global_temp.marts_dim_order").count() == counts["dim_order"]
+    folder = f"{data_dir}/sf0.001"
+    for name, frame in (("dim_customer", q.dim_customer), ("dim_order", q.dim_order), ("fct_customer_order", q.fct_customer_order)):
+        view, want = spark.newSession().table(f"marts.{name}"), frame(spark, folder)
+        assert [(f.name, f.dataType) for f in view.schema] == [(f.name, f.dataType) for f in want.schema]
+        assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+        assert view.count() == counts[name] > 0
+    assert spark.catalog.getDatabase("marts").locationUri.split(":")[-1].startswith(shared_root(spark).split(":")[-1])
 
 
 def test_reference_tables_are_replaced_not_appended(spark, data_dir):

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer, optionally signed; an integral JSON number may carry a zero fraction.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# An integer, optionally signed.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A plain date as written in feeds.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A comma that sits outside double quotes (an even number of quotes follows it).

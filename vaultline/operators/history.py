@@ -4,7 +4,7 @@ Earliest and latest rows per key are aggregates of an ordered struct, not
 windows: Spark combines them map-side, so a key holding a large share of the
 rows never lands whole in one task.  Change detection needs the previous row
 of each key; it first collapses identical (key, time, hashdiff) rows with an
-aggregate so that the per-key window only sees distinct versions.
+aggregate, then looks for neighbours within each key's days.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 HIGH_WATER_FLOOR = "1900-01-01 00:00:00"
 
@@ -42,8 +43,10 @@ def latest_stored(existing: DataFrame, key: str, ldts: str, hashdiff: str) -> Da
     return latest.select(key, F.col(f"_l.{ldts}").alias("STORED_LDTS"), F.col(f"_l.{hashdiff}").alias("STORED_HASHDIFF"))
 
 
-# A key with more rows than this is split into ordered segments for per-key windows.
-HOT_KEY_ROWS = 1_000_000
+def _segment(df: DataFrame, column: str) -> Column:
+    """The part of a key's history a row falls in: its day, or one part for columns without a day."""
+    timed = isinstance(df.schema[column].dataType, (DateType, TimestampType, TimestampNTZType))
+    return F.to_date(column) if timed else F.lit(None).cast("date")
 
 
 def neighbour_value(
@@ -54,33 +57,26 @@ def neighbour_value(
     out: str,
     *,
     following: bool = False,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or, with ``following``, the next) row of
     the same key in ``order`` (ascending, NULLs first).  Order columns must make rows of
     a key distinct.
 
-    When every key has at most ``hot_key_rows`` rows (one small aggregate decides), a
-    plain per-key window is used.  Otherwise rows are range-partitioned on (key, order)
-    so that a hot key is split across ordered segments; the segment assignment is pinned
-    with a reliable checkpoint, a window gives neighbours within each segment, and the
-    first (last) row of a key's segment takes the boundary value of the key's previous
-    (next) segment from a small per-segment aggregate.
+    Rows are dealt by key and day, so a key with a long history is spread over many
+    tasks.  What crosses a day's border comes from an aggregate with one row per key and
+    day: the neighbouring day's edge value joins the day's rows as one extra row.
     """
-    ordered = [F.col(c).asc_nulls_first() for c in order]
-    pick = F.lead if following else F.lag
-    biggest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if biggest <= hot_key_rows:
-        return df.withColumn(out, pick(F.col(value)).over(Window.partitionBy(key).orderBy(*ordered)))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(parts, F.col(key), *ordered).withColumn("_seg", F.spark_partition_id()).checkpoint()
-    r = r.withColumn(out, pick(F.col(value)).over(Window.partitionBy("_seg", key).orderBy(*ordered)))
-    edge = F.min if following else F.max
+    pick, edge = (F.lead, F.min) if following else (F.lag, F.max)
+    rows = df.withColumns({"_day": _segment(df, order[0]), "_own": F.lit(True)})
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
-    bounds = r.groupBy(key, "_seg").agg(edge(packed).alias("_edge"))
-    bounds = bounds.select(key, "_seg", pick(F.col("_edge._v")).over(Window.partitionBy(key).orderBy("_seg")).alias("_across"))
-    joined = r.join(bounds, [key, "_seg"], "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_across"))).drop("_seg", "_across")
+    edges = rows.groupBy(key, "_day").agg(edge(packed).alias("_edge"))
+    across = pick(F.col("_edge._v")).over(Window.partitionBy(key).orderBy("_day"))
+    borders = edges.select(key, "_day", across.alias(value), F.lit(False).alias("_own")).where(F.col(value).isNotNull())
+    # The border row comes before the day's rows, or after them when the next value is wanted.
+    first = F.col("_own").desc() if following else F.col("_own").asc()
+    window = Window.partitionBy(key, "_day").orderBy(first, *[F.col(c).asc_nulls_first() for c in order])
+    both = rows.unionByName(borders, allowMissingColumns=True)
+    return both.withColumn(out, pick(F.col(value)).over(window)).where("_own").drop("_own", "_day")
 
 
 def changed_rows(

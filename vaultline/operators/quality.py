@@ -101,15 +101,30 @@ def reconcile(a: DataFrame, b: DataFrame, table: str, *, multiset: bool = False,
     Sets ignore repeats; with ``multiset`` repeats count.  ``exclude`` drops columns
     (such as load times) from the comparison.
     """
+    return reconcile_both_ways(a, b, table, exclude=exclude).where(F.col("MULTISET") == F.lit(multiset))
+
+
+def reconcile_both_ways(a: DataFrame, b: DataFrame, table: str, *, exclude: Sequence[str] = ()) -> DataFrame:
+    """Two rows as ``reconcile`` gives them, comparing as sets and as multisets, from one shuffle.
+
+    Equal rows of both tables meet in one group that counts them per side.
+    """
     cols = [c for c in a.columns if c not in exclude]
-    a, b = a.select(*cols), b.select(*cols)
-    diff = (lambda x, y: x.exceptAll(y)) if multiset else (lambda x, y: x.subtract(y))
-    only_a = diff(a, b).agg(F.count(F.lit(1)).alias("ONLY_A"))
-    only_b = diff(b, a).agg(F.count(F.lit(1)).alias("ONLY_B"))
-    return only_a.crossJoin(only_b).select(
-        F.lit(table).alias("TABLE_NAME"), F.lit(multiset).alias("MULTISET"),
-        F.col("ONLY_A").cast("bigint"), F.col("ONLY_B").cast("bigint"),
-    )
+    sides = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+    n = sides.groupBy(*cols).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    a_more, b_more = F.greatest(F.col("_a") - F.col("_b"), F.lit(0)), F.greatest(F.col("_b") - F.col("_a"), F.lit(0))
+    counts = n.agg(
+        F.array(
+            F.struct(F.lit(False).alias("MULTISET"), F.count_if(F.col("_b") == 0).cast("bigint").alias("ONLY_A"),
+                     F.count_if(F.col("_a") == 0).cast("bigint").alias("ONLY_B")),
+            F.struct(F.lit(True).alias("MULTISET"), total(a_more).alias("ONLY_A"), total(b_more).alias("ONLY_B")),
+        ).alias("_counts"))
+    return counts.select(F.inline("_counts")).select(F.lit(table).alias("TABLE_NAME"), "MULTISET", "ONLY_A", "ONLY_B")
 
 
 def freshness(df: DataFrame, column: str, now: str, warn_after_hours: float, source: str) -> DataFrame:

@@ -72,8 +72,17 @@ def load_vault(
     load); otherwise only rows it lacks are appended.
     """
     opts = opts or LoadOptions()
-    inserted: dict[str, int] = {}
     cached: list[DataFrame] = []
+    try:
+        return _load_feeds(store, cust_landing, order_landing, opts, cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _load_feeds(store: VaultStore, cust_landing: DataFrame | None, order_landing: DataFrame | None,
+                opts: LoadOptions, cached: list[DataFrame]) -> dict[str, int]:
+    """Stage the feeds, adding what it caches to ``cached``, quarantine rejects and load the tables."""
     stage_c = stage_o = None
     if cust_landing is not None:
         flat = flatten_customers(cust_landing).persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,10 +98,7 @@ def load_vault(
             _quarantine(store, order_landing.where(F.col("ldts").isNull()), "quarantine_orders",
                         ["filename", "file_row_seq"], opts)
 
-    inserted.update(load_staged(store, stage_c, stage_o, opts))
-    for df in cached:
-        df.unpersist()
-    return inserted
+    return load_staged(store, stage_c, stage_o, opts)
 
 
 def load_reference(store: VaultStore, nation_feed: DataFrame, region_feed: DataFrame, load_ts: str) -> dict[str, int]:

@@ -28,12 +28,19 @@ from vaultline.operators.business import (
     business_sat_customer as enrich_current_customer,
     business_sat_delta,
     current_business_order,
+    current_satellite,
     enrich_with_names,
 )
 from vaultline.operators.raw_vault import hub_delta, link_delta, sat_delta
 from vaultline.plans import jobs
 from vaultline.plans.load import load_reference, load_vault, LoadOptions
-from vaultline.plans.staging import stage_customer as _stage_customer, stage_orders as _stage_orders
+from vaultline.plans.staging import (
+    accepted_customers,
+    add_customer_hashes,
+    add_order_hashes,
+    stage_customer as _stage_customer,
+    stage_orders as _stage_orders,
+)
 from vaultline.plans.store import VaultStore
 from vaultline.plans.vault import Vault, delivery_id, first_load_store, scratch_store
 from vaultline.sources import extract
@@ -296,13 +303,11 @@ def current_rows(spark: SparkSession, folder: str) -> DataFrame:
 def changed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's status transitions across its staged records."""
     s = staged_orders(spark, folder).where(F.col("ORDER_HK").isNotNull())
-    s = s.withColumn("_status", F.coalesce(F.upper(F.trim("O_ORDERSTATUS")), F.lit("")))
-    w = Window.partitionBy("ORDER_HK").orderBy(
-        F.col(LDTS).asc_nulls_first(), F.col("ORDER_HASHDIFF").asc_nulls_first(), F.col(RSRC).asc_nulls_first())
-    s = s.select("ORDER_HK", "O_ORDERKEY", LDTS, "O_ORDERSTATUS", "_status",
-                 F.lag("O_ORDERSTATUS").over(w).alias("PREV_STATUS"), F.lag("_status").over(w).alias("_prev"))
-    return s.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_status"))).select(
-        "ORDER_HK", "O_ORDERKEY", LDTS, "PREV_STATUS", "O_ORDERSTATUS")
+    compared = F.coalesce(F.upper(F.trim("O_ORDERSTATUS")), F.lit("")).alias("text")
+    s = s.select("ORDER_HK", "O_ORDERKEY", LDTS, "ORDER_HASHDIFF", RSRC, F.struct("O_ORDERSTATUS", compared).alias("_status"))
+    s = history.neighbour_value(s, "ORDER_HK", [LDTS, "ORDER_HASHDIFF", RSRC], "_status", "_prev")
+    return s.where(F.col("_prev").isNull() | (F.col("_prev.text") != F.col("_status.text"))).select(
+        "ORDER_HK", "O_ORDERKEY", LDTS, F.col("_prev.O_ORDERSTATUS").alias("PREV_STATUS"), "_status.O_ORDERSTATUS")
 
 
 def new_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,12 +386,13 @@ def orders_by_region_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the dimensions and the fact as views in the marts namespace."""
-    from vaultline.plans.publish import publish_views
+    """Publish the dimensions and the fact as catalog views in the ``marts`` schema."""
+    from vaultline.plans.publish import publish_mart_views
 
-    _, dc, do, fct = _marts(spark, folder)
-    published = publish_views(spark, "marts", {"dim_customer": dc, "dim_order": do, "fct_customer_order": fct})
-    rows = [(name, spark.table(qualified).count()) for name, qualified in published.items()]
+    store = first_load_store(spark, cust_landing(spark, folder), order_landing(spark, folder))
+    base = folder.rstrip("/")
+    published = publish_mart_views(store, f"{base}/nation_feed.parquet", f"{base}/region_feed.parquet")
+    rows = [(name.split(".")[-1], spark.table(name).count()) for name in published]
     return spark.createDataFrame(rows, "VIEW_NAME string, ROWS bigint")
 
 
@@ -402,10 +408,10 @@ def reassigned_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Business-satellite versions whose tier differs from the order's previous version."""
-    bv = vault(spark, folder).bv_sat_order
-    w = Window.partitionBy("ORDER_HK").orderBy(F.col(LDTS), F.col("ORDER_HASHDIFF"))
-    s = bv.select("ORDER_HK", LDTS, F.lag("ORDER_PRIORITY_BUCKET").over(w).alias("PREV_BUCKET"), "ORDER_PRIORITY_BUCKET")
-    return s.where(F.col("PREV_BUCKET").isNotNull() & (F.col("PREV_BUCKET") != F.col("ORDER_PRIORITY_BUCKET")))
+    bv = vault(spark, folder).bv_sat_order.select("ORDER_HK", LDTS, "ORDER_HASHDIFF", "ORDER_PRIORITY_BUCKET")
+    s = history.neighbour_value(bv, "ORDER_HK", [LDTS, "ORDER_HASHDIFF"], "ORDER_PRIORITY_BUCKET", "PREV_BUCKET")
+    return s.where(F.col("PREV_BUCKET") != F.col("ORDER_PRIORITY_BUCKET")).select(
+        "ORDER_HK", LDTS, "PREV_BUCKET", "ORDER_PRIORITY_BUCKET")
 
 
 def customer_history_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,11 +567,28 @@ def pit_order_two_sats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_counts_by_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders per tier on every as-of day, from the business-satellite pointers."""
+    """Orders per tier on every as-of day.
+
+    An order enters its tier on the first day that sees a version and leaves it when the next
+    version takes over, so the trend is a running total of entries less exits; orders are
+    never multiplied by days.
+    """
     v = vault(spark, folder)
-    rows = _order_pit(v).where(F.col("BV_SAT_ORDER_LDTS").isNotNull())
-    st = pit.state_as_of(rows, v.bv_sat_order, "ORDER_HK", "ORDER_HASHDIFF", "BV_SAT_ORDER")
-    return st.groupBy("AS_OF_DATE", "ORDER_PRIORITY_BUCKET").agg(F.count(F.lit(1)).cast("bigint").alias("ORDERS"))
+    first, last = pit.spine_bounds(v.sat_order_details, SPINE_TODAY)
+    day = F.greatest(pit.first_as_of_day(F.col(LDTS)), first).alias("_d")
+    latest = F.max(F.struct(LDTS, "ORDER_HASHDIFF", "ORDER_PRIORITY_BUCKET")).alias("_v")
+    versions = v.bv_sat_order.select("*", day).where(F.col("_d") <= last).groupBy("ORDER_HK", "_d").agg(latest)
+    until = F.lead("_d").over(Window.partitionBy("ORDER_HK").orderBy("_d"))  # one row per order and day at most
+    spans = versions.select(F.col("_v.ORDER_PRIORITY_BUCKET").alias("ORDER_PRIORITY_BUCKET"), "_d", until.alias("_end"))
+    moves = spans.select("ORDER_PRIORITY_BUCKET", F.inline(F.array(
+        F.struct(F.col("_d").alias("_day"), F.lit(1).alias("_n")), F.struct(F.col("_end").alias("_day"), F.lit(-1).alias("_n")))))
+    daily = moves.where(F.col("_day").isNotNull()).groupBy("ORDER_PRIORITY_BUCKET", "_day").agg(F.sum("_n").alias("_n"))
+    w = Window.partitionBy("ORDER_PRIORITY_BUCKET").orderBy("_day")
+    steps = daily.select("ORDER_PRIORITY_BUCKET", "_day", F.sum("_n").over(w).alias("ORDERS"),
+                         F.coalesce(F.date_sub(F.lead("_day").over(w), 1), last).alias("_until"))
+    return steps.where("ORDERS > 0").select(
+        F.explode(F.sequence("_day", "_until")).alias("_day"), "ORDER_PRIORITY_BUCKET", "ORDERS").select(
+        pit.end_of_day(F.col("_day")).alias("AS_OF_DATE"), "ORDER_PRIORITY_BUCKET", F.col("ORDERS").cast("bigint"))
 
 
 # -- checks ----------------------------------------------------------------------
@@ -661,7 +684,7 @@ def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_tier1_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Business-satellite rows labelled Tier-1 that break the Tier-1 rule."""
-    bv = _first_load_table(spark, folder, "bv_sat_order")
+    bv = vault(spark, folder).bv_sat_order
     bad = quality.rule_violations(bv, F.col("ORDER_PRIORITY_BUCKET") == F.lit("Tier-1"), tier1_violation())
     return bad.select("ORDER_HK", LDTS, "O_ORDERPRIORITY", "O_TOTALPRICE", "ORDER_PRIORITY_BUCKET")
 
@@ -763,8 +786,7 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     a = vault(spark, folder)
     store_b, _, _ = jobs.two_run_load(spark, cust, orders, SPLIT_TS)
     b = Vault.from_store(store_b)
-    return _union([quality.reconcile(a.table(t), b.table(t), t, multiset=m)
-                   for t in VAULT_TABLE_ORDER for m in (False, True)])
+    return _union([quality.reconcile_both_ways(a.table(t), b.table(t), t) for t in VAULT_TABLE_ORDER])
 
 
 def late_customers_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -833,7 +855,8 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     def summary(raw: DataFrame, feed: str, typed: DataFrame, key: str, rejected: F.Column) -> DataFrame:
         # Whole rows are compared through a SHA-256 of their JSON form, so only 32 bytes per
         # row are shuffled instead of long JSON and comment texts.
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+        exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), exact), 256)
         per_row = raw.groupBy("filename", digest.alias("_row")).agg(
             F.count(F.lit(1)).alias("_n"), F.min("ldts").alias("ldts"))
         whole = per_row.groupBy("filename").agg(
@@ -873,7 +896,8 @@ EXPECTED_CUSTOMER_FIELDS = ("C_CUSTKEY", "C_NAME", "C_ADDRESS", "C_NATIONKEY", "
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Unexpected top-level JSON field names in the customer feed, and unparseable rows."""
     cl = cust_landing(spark, folder).select("raw_json", "ldts")
-    keyed = cl.withColumn("_keys", F.json_object_keys("raw_json"))
+    # A record that staging cannot parse counts as unparseable here too.
+    keyed = cl.withColumn("_keys", F.when(F.try_parse_json("raw_json").isNotNull(), F.json_object_keys("raw_json")))
     fields = keyed.where(F.col("_keys").isNotNull()).select(
         F.explode(F.array_distinct("_keys")).alias("FIELD_NAME"), "ldts").where(
         ~F.col("FIELD_NAME").isin(*EXPECTED_CUSTOMER_FIELDS))
@@ -960,43 +984,77 @@ def events_change_feed_vault(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upstream_hash_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Check hub keys against digests computed independently of Spark's hash functions.
+    """Compare hub keys with the digests another warehouse publishes for the same business keys.
 
-    The business keys of both hubs are hashed again with Python's hashlib inside
-    Arrow batches (an independent implementation of the same text rules); any
-    difference is a mismatch.  One row per hub: KEYS and MISMATCHES.
+    One row per hub: keys on both sides whose digests agree (MATCHED, letter case aside) or
+    differ (MISMATCHED), keys published without a digest (NO_DIGEST), hub keys that are not
+    published (NOT_PUBLISHED) and published keys that the hub lacks (NOT_LANDED).
     """
-    from vaultline.functions.reference_digest import hashlib_key_digest
-
     v = vault(spark, folder)
     parts = []
-    for table, pk, nk in (("hub_customer", "CUSTOMER_HK", "C_CUSTKEY"), ("hub_order", "ORDER_HK", "O_ORDERKEY")):
-        h = v.table(table)
-        check = hashlib_key_digest(F.col(nk).cast("string"))
-        parts.append(h.agg(
-            F.count(F.lit(1)).cast("bigint").alias("KEYS"),
-            F.count_if(~F.col(pk).eqNullSafe(check)).cast("bigint").alias("MISMATCHES"),
-        ).select(F.lit(table).alias("TABLE_NAME"), "KEYS", "MISMATCHES"))
+    for table, pk, nk, feed in (("hub_customer", "CUSTOMER_HK", "C_CUSTKEY", "upstream_digests_customer"),
+                                ("hub_order", "ORDER_HK", "O_ORDERKEY", "upstream_digests_order")):
+        published = read_table(spark, folder, feed)
+        published = published.select(F.col(nk.lower()).cast("decimal(38,0)").alias("_key"), F.lower("digest").alias("_digest"),
+                                     F.lit(True).alias("_published"))
+        hub = v.table(table).select(F.col(nk).cast("decimal(38,0)").alias("_key"), F.lower(F.hex(pk)).alias("_hk"))
+        both = hub.join(published, "_key", "full")
+        outcome = F.when(F.col("_hk").isNull(), "NOT_LANDED").when(F.col("_published").isNull(), "NOT_PUBLISHED").when(
+            F.col("_digest").isNull(), "NO_DIGEST").when(F.col("_digest") == F.col("_hk"), "MATCHED").otherwise("MISMATCHED")
+        parts.append(both.select(outcome.alias("_outcome")).agg(*[
+            F.count_if(F.col("_outcome") == o).cast("bigint").alias(o)
+            for o in ("MATCHED", "MISMATCHED", "NO_DIGEST", "NOT_PUBLISHED", "NOT_LANDED")]).select(
+            F.lit(table).alias("TABLE_NAME"), "*"))
     return _union(parts)
 
 
-def daily_vault_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each daily run inserts, for every day of the span and vault table (zeros included).
+def order_owner_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer each order belonged to, and from when until when.
 
-    A daily run re-reads the landing tables up to the day's end and applies the
-    later-load rules to the vault left by the previous day.  Every row with an
-    earlier load time is then already reflected in the vault, so the run inserts
-    exactly the one-pass vault's rows loaded on that day; this job computes all
-    days in one pass from the one-pass vault.  ``jobs.daily_replay`` performs the
-    literal run-per-day sequence.
+    The link only records that an order and a customer were seen together; this follows the
+    order's staged records, so a return to an earlier customer opens a new period.
     """
+    s = staged_orders(spark, folder).where(F.col("O_ORDERKEY").isNotNull() & F.col("O_CUSTKEY").isNotNull())
+    s = s.select("O_ORDERKEY", "O_CUSTKEY", LDTS).distinct()
+    order = [LDTS, "O_CUSTKEY"]
+    moved = history.neighbour_value(s, "O_ORDERKEY", order, "O_CUSTKEY", "_prev").where(
+        ~F.col("O_CUSTKEY").eqNullSafe(F.col("_prev"))).drop("_prev")
+    periods = history.neighbour_value(moved, "O_ORDERKEY", order, LDTS, "VALID_TO", following=True)
+    return periods.select(F.col("O_ORDERKEY").alias("ORDER_ID"), F.col("O_CUSTKEY").alias("CUSTOMER_ID"),
+                          F.col(LDTS).alias("VALID_FROM"), "VALID_TO", F.col("VALID_TO").isNull().alias("IS_CURRENT"))
+
+
+def revenue_by_nation_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value by nation and order month, each order once for its present customer."""
+    _, dc, do, _ = _marts(spark, folder)
+    owner = order_owner_history(spark, folder).where("IS_CURRENT").select("ORDER_ID", "CUSTOMER_ID")
+    month = F.trunc("O_ORDERDATE", "month").alias("ORDER_MONTH")
+    value = F.coalesce(F.col("O_TOTALPRICE"), F.lit(0)).alias("_value")
+    # Summed per customer and month first, so a customer with very many orders reaches the join as few rows.
+    per_customer = do.select("ORDER_ID", month, value).join(owner, "ORDER_ID").groupBy("CUSTOMER_ID", "ORDER_MONTH").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_value"))
+    named = per_customer.join(dc.select("CUSTOMER_ID", "REGION_NAME", "NATION_NAME"), "CUSTOMER_ID")
+    return named.groupBy("REGION_NAME", "NATION_NAME", "ORDER_MONTH").agg(
+        F.sum("_n").cast("bigint").alias("ORDERS"), F.sum("_value").cast("decimal(22,2)").alias("REVENUE"))
+
+
+def mart_lineage_to_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed file rows that delivered each customer and order version shown in the marts."""
     v = vault(spark, folder)
-    days = spark.range(0, 177).select(F.date_add(F.lit("2026-01-05").cast("date"), F.col("id").cast("int")).alias("LOAD_DAY"))
-    days = days.where(F.col("LOAD_DAY") <= F.lit("2026-06-30").cast("date"))
-    counts = vault_volume_by_day(spark, folder)
-    grid = days.select("LOAD_DAY", F.explode(F.array(*[F.lit(t) for t in VAULT_TABLE_ORDER])).alias("TABLE_NAME"))
-    return grid.join(counts, ["LOAD_DAY", "TABLE_NAME"], "left").select(
-        "LOAD_DAY", "TABLE_NAME", F.coalesce("ROWS", F.lit(0)).cast("bigint").alias("INSERTED"))
+    flat = accepted_customers(flatten_customers(cust_landing(spark, folder)))
+    feeds = [
+        ("customer", add_customer_hashes(flat), current_satellite(v.sat_customer_details, "CUSTOMER_HK", "CUSTOMER_HASHDIFF"),
+         "CUSTOMER_HK", "CUSTOMER_HASHDIFF", v.hub_customer, "C_CUSTKEY"),
+        ("orders", add_order_hashes(conform_orders(order_landing(spark, folder), keep_lineage=True)),
+         current_business_order(v.bv_sat_order), "ORDER_HK", "ORDER_HASHDIFF", v.hub_order, "O_ORDERKEY"),
+    ]
+    parts = []
+    for feed, staged, shown, hk, hd, hub, nk in feeds:
+        landed = staged.select(hk, hd, LDTS, "FILENAME", "FILE_ROW_SEQ").distinct()
+        keys = hub.select(hk, F.col(nk).cast("decimal(38,0)").alias("BUSINESS_KEY"))
+        parts.append(shown.select(hk, hd, LDTS).join(keys, hk).join(landed, [hk, hd, LDTS]).select(
+            F.lit(feed).alias("FEED"), "BUSINESS_KEY", "FILENAME", "FILE_ROW_SEQ", LDTS))
+    return _union(parts)
 
 
 # Reference SQL (DuckDB dialect) for the direct-feed report, written straight over the source

@@ -56,6 +56,9 @@ def flatten_json(
         if dtype == "string":
             value = raw
         elif _is_integer_type(dtype):
+            # A number such as 12.0 is an integer; the text "12.0" is not.
+            kind = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+            raw = F.when(kind == F.lit("STRING"), raw).otherwise(F.regexp_replace(raw, r"\.0+$", ""))
             value = text.integer_value(raw, dtype)
             bad.append(text.integer_is_bad(raw, dtype))
         else:
