@@ -125,20 +125,20 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_toxicity(sample: DataFrame, candidates: int = 1_000) -> ToxicityModel:
     """Fit a model on whole labelled texts, which must be a sample of bounded size.
 
-    ``sample`` has text and toxic (0 or 1).  Signs are chosen one after another: each must
-    explain toxic documents that signs chosen before do not fully explain, which keeps words of a much-copied
-    document out.
+    ``sample`` has text and toxic (0 or 1).  Copies of a text count once, so that a much-copied
+    document does not decide what is telling.  Signs are chosen one after another: each must
+    explain toxic documents that signs chosen before do not fully explain.
     """
-    sample = sample.filter("text is not null")
-    rows = sample.select("text", F.col("toxic").cast("int").alias("toxic"))
+    rows = stored(sample.filter("text is not null").select("text", F.col("toxic").cast("int").alias("toxic")).distinct(), "toxicity-sample")
     counted = stored(rows.mapInArrow(_count_signs, "sign string, bad long, seen long").groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")), "toxicity-signs")
     framed = F.concat(F.lit(FRAME * 2), F.col("sign"), F.lit(FRAME))
     # Bounded by the alphabets: 3-grams of letters in words that at least two documents share.
     grams = counted.filter("seen > 1 and sign rlike '^\\\\p{L}+$'").select("seen", F.explode(F.transform(F.sequence(F.lit(1), F.length("sign") + 1), lambda i: F.substring(framed, i, F.lit(3)))).alias("gram"))
     spelling = SpellingModel({r["gram"]: r["n"] for r in grams.groupBy("gram").agg(F.sum("seen").alias("n")).orderBy(F.desc("n"), "gram").limit(200_000).collect()})
-    # Candidates occur at least three times as often in toxic documents as in all.
-    share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    top = [r["sign"] for r in counted.filter((F.col("bad") >= 3) & (F.col("bad") > 3 * share * F.col("seen"))).orderBy(F.desc(F.col("bad") - 3 * share * F.col("seen")), "sign").limit(candidates).collect()]
+    # Candidates are over four times as frequent among toxic documents as among clean ones, whatever share is toxic.
+    n_toxic, n_all = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    lead = F.col("bad") * (n_all - n_toxic) - 4 * (F.col("seen") - F.col("bad")) * n_toxic
+    top = [r["sign"] for r in counted.filter((F.col("bad") >= 3) & (lead > 0)).orderBy(F.desc(lead), "sign").limit(candidates).collect()]
     place = {w: i for i, w in enumerate(top)}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +163,10 @@ def learn_toxicity(sample: DataFrame, candidates: int = 1_000) -> ToxicityModel:
         open_ *= 1 - 0.5 * has[:, best]
     x = has[:, chosen]
     weights, bias = np.zeros(len(chosen)), -2.0
+    # Toxic texts weigh no more than clean ones together, or a text without any sign would count as toxic where most labels are.
+    weight = np.where(y == 1, min(1.0, (n_all - n_toxic) / max(1, n_toxic)), 1.0)
     for _ in range(1000):
-        pull = y - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30)))
+        pull = weight * (y - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))))
         weights += 2 * (x.T @ pull - 0.001 * weights) / (x.sum(0) + 1)
         bias += 2 * pull.sum() / (len(y) + 1)
     # A sign that no clean text has is enough by itself.
