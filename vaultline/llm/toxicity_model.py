@@ -27,7 +27,14 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 FILLERS = "._-*~'"
 MARKS = ".,;:!?\"'()[]{}*#%&$|<>_-~ "
 
-_HIDDEN = re.compile(r"(.)\1\1|[^\W\d_].*[\d@$!|+€(._*~-].*[^\W\d_]|^[\d@$!|+€(].*[^\W\d_]|[^\W\d_].*[\d@$]$", re.S)
+# What may disguise a word: a look-alike, a filler, or a letter written twice.
+_HIDDEN = re.compile(r"([^\W\d_])\1|[" + re.escape("".join(LOOKALIKES) + FILLERS) + "]")
+_LETTER = re.compile(r"[^\W\d_]")
+# Longer runs say no more than these: two of a character, one filler.
+_LONG_RUN, _FILLER_RUN = re.compile(r"(.)\1{2,}", re.S), re.compile("[" + re.escape(FILLERS) + "]{2,}")
+# Marks that stand for no letter, and how many of the others may be a word's first or last letters.
+PLAIN_MARKS = "".join(m for m in MARKS if m not in LOOKALIKES)
+EDGE = 8
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
 
 FRAME = "\x02"
@@ -45,6 +52,8 @@ class SpellingModel:
     """Character 3-gram counts with add-one smoothing over the characters seen."""
 
     counts: dict[str, int]
+    # Words with a doubled letter that clean texts use as they stand.
+    ordinary: frozenset[str] = frozenset()
     contexts: dict[str, int] = field(init=False)
 
     def __post_init__(self) -> None:
@@ -59,7 +68,8 @@ class SpellingModel:
     def restore(self, word: str) -> str:
         """The most likely plain spelling of a word."""
         # A state is the last two letters; each keeps its cheapest cost and the text so far.
-        states = {FRAME * 2: (0.0, "")}
+        # Texts are chains of letters, so that long words take no more time a letter than short ones.
+        states: dict[str, tuple[float, tuple]] = {FRAME * 2: (0.0, ())}
         for i, character in enumerate(word):
             if character in LOOKALIKES:
                 options = [(letter, SWAP) for letter in LOOKALIKES[character]]
@@ -69,31 +79,48 @@ class SpellingModel:
                 options = [(character, 0.0)]
                 if i and word[i - 1] == character:
                     options.append(("", REPEAT))
-            reached: dict[str, tuple[float, str]] = {}
+            reached: dict[str, tuple[float, tuple]] = {}
             for last, (cost, text) in states.items():
                 for letter, price in options:
                     total = cost + price + (self.cost(last, letter) if letter else 0.0)
                     state = last[1] + letter if letter else last
                     if state not in reached or total < reached[state][0]:
-                        reached[state] = total, text + letter
+                        reached[state] = total, (text, letter) if letter else text
             states = reached
-        return min((cost + self.cost(last, FRAME), text) for last, (cost, text) in states.items())[1]
+        chain = min(((cost + self.cost(last, FRAME), last, text) for last, (cost, text) in states.items()), key=lambda end: end[:2])[2]
+        letters = []
+        while chain:
+            chain, letter = chain
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def find(self, text: str, wanted: KeysView[str], known: dict[str, tuple[str, ...]]) -> set[str]:
         """The ``wanted`` signs in a text, after restoring its words; ``known`` remembers each word's signs."""
         text = text.lower()
         words = set(text.split())
         for w in [w for w in words if w not in known]:
-            known[w] = tuple(s for s in signs(self._plain(w)) if s in wanted)
+            known[w] = tuple({s for plain in self.readings(w) for s in signs(plain) if s in wanted})
         found = {s for w in words for s in known[w]}
         if sum(len(w) == 1 for w in words) >= 3:
             found.update(s for run in _SPACED.findall(text) for s in signs(self.restore(run.replace(" ", ""))) if s in wanted)
         return found
 
-    def _plain(self, word: str) -> str:
+    def readings(self, word: str) -> set[str]:
+        """The plain words that a written word may stand for: its own letters, and what a disguise may hide.
+
+        Marks at the ends that look like letters are read both ways.
+        """
         bare = word.strip(MARKS)
-        # Very long strings are links or data, not disguised words.
-        return self.restore(bare) if 3 <= len(bare) <= 40 and _HIDDEN.search(bare) else bare
+        found = {bare}
+        if not _LETTER.search(bare) or bare in self.ordinary:
+            return found
+        outer = _LONG_RUN.sub(r"\1\1", _FILLER_RUN.sub(lambda run: run[0][0], word.strip(PLAIN_MARKS)))
+        first, last = len(outer) - len(outer.lstrip(MARKS)), len(outer.rstrip(MARKS))
+        for start in range(max(0, first - EDGE), first + 1):
+            for end in range(last, min(len(outer), last + EDGE) + 1):
+                if end - start >= 3 and _HIDDEN.search(outer, start, end):
+                    found.add(self.restore(outer[start:end]))
+        return found
 
 
 @dataclass
@@ -138,6 +165,9 @@ def learn_toxicity(sample: DataFrame, candidates: int = 1_000) -> ToxicityModel:
     # Candidates are over four times as frequent among toxic documents as among clean ones, whatever share is toxic.
     n_toxic, n_all = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     lead = F.col("bad") * (n_all - n_toxic) - 4 * (F.col("seen") - F.col("bad")) * n_toxic
+    # "looser" is no disguised "loser": at most as many words as the sample's clean texts share.
+    plain = counted.filter((F.col("seen") - F.col("bad") >= 3) & (lead <= 0) & F.col("sign").rlike(r"^\p{L}*(\p{L})\1\p{L}*$"))
+    spelling.ordinary = frozenset(r["sign"] for r in plain.select("sign").collect())
     top = [r["sign"] for r in counted.filter((F.col("bad") >= 3) & (lead > 0)).orderBy(F.desc(lead), "sign").limit(candidates).collect()]
     place = {w: i for i, w in enumerate(top)}
 
