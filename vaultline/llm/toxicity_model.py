@@ -35,7 +35,9 @@ _LONG_RUN, _FILLER_RUN = re.compile(r"(.)\1{2,}", re.S), re.compile("[" + re.esc
 # Marks that stand for no letter, and how many of the others may be a word's first or last letters.
 PLAIN_MARKS = "".join(m for m in MARKS if m not in LOOKALIKES)
 EDGE = 8
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
+# Three or more single characters between white space; marks may stand before the first and after the last.
+_UNIT = "(?:[^\\W_]|[" + re.escape("".join(c for c in LOOKALIKES if not c.isdigit())) + "])"
+_SPACED = re.compile(rf"(?<![^\W_]){_UNIT}(?:\s+{_UNIT}){{2,}}(?![^\W_])")
 
 FRAME = "\x02"
 # Natural-log costs of the channel: a symbol for a letter, a filler, a letter repeated once more.
@@ -101,10 +103,18 @@ class SpellingModel:
         for w in [w for w in words if w not in known]:
             known[w] = tuple({s for plain in self.readings(w) for s in signs(plain) if s in wanted})
         found = {s for w in words for s in known[w]}
-        if sum(len(w) == 1 for w in words) >= 3:
-            found.update(s for run in _SPACED.findall(text) for s in signs(self.restore(run.replace(" ", ""))) if s in wanted)
+        if any(len(w) == 1 for w in words):
+            for run in _SPACED.findall(text):
+                found.update(self._spaced_out("".join(run.split()), wanted))
         return found
 
+    def _spaced_out(self, letters: str, wanted: KeysView[str]) -> set[str]:
+        """The ``wanted`` signs anywhere in letters written apart, as nothing tells where their words begin."""
+        if not _LETTER.search(letters):
+            return set()
+        plain = {letters, self.restore(letters)}
+        return {s for s in wanted if len(s) >= 3 and any(s.rstrip("…") in p for p in plain)}
+
     def readings(self, word: str) -> set[str]:
         """The plain words that a written word may stand for: its own letters, and what a disguise may hide.
 
