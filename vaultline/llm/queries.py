@@ -11,12 +11,15 @@ from vaultline.llm import (
     language,
     near_duplicate_join,
     ngram_model,
+    order_minhash,
     packing,
+    phrases,
     quality_rules,
     sentencepiece_codec,
     sharding,
     token_files,
     toxicity_model,
+    whitening,
 )
 from vaultline.llm.tables import fold, new_folder
 
@@ -90,3 +93,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     held_out = fold("doc_id", 5) == 1
     return ngram_model.score_texts(docs, ~held_out).withColumn("held_out", fold("doc_id", 5) == 1)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings on their 32 main components."""
+    return whitening.whiten_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, and compare it with an edited form of itself and with the next document."""
+    return order_minhash.fingerprint_texts(_documents(spark, folder))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language of the documents."""
+    return phrases.mine_phrases(_documents(spark, folder))
