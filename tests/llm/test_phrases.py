@@ -44,7 +44,7 @@ def rows():
     return [(t, rng.choice(["en", "fr", None])) for t in texts]
 
 
-@pytest.mark.parametrize("crowded", [200_000, 3])
+@pytest.mark.parametrize("crowded", [1_000_000, 20])
 def test_equals_counting_by_hand(spark, rows, monkeypatch, crowded):
     monkeypatch.setattr(phrases, "CROWDED", crowded)
     docs = spark.createDataFrame([(t, lang, "w", 1, "p", "q") for t, lang in rows], SCHEMA).repartition(3)
@@ -56,7 +56,7 @@ def test_equals_counting_by_hand(spark, rows, monkeypatch, crowded):
 def test_large_counts_stay_exact(spark):
     a, l, r, n = 3_000_000_019, 50_000_000_021, 4_000_000_007, 9_000_000_000_001
     given = lambda *rows: spark.createDataFrame(rows, "lang string, phrase string, n long")
-    row = phrases.score_phrases(given(("en", "u v", a)), given(("en", "u", l), ("en", "v", r)), given(("en", "", n)).drop("phrase")).first()
+    row = phrases.score_phrases(given(("en", "u v", a), ("en", "u", l), ("en", "v", r)), given(("en", "", n)).drop("phrase")).first()
     assert (row.a, row.l, row.r, row.n, row.score) == (a, l, r, n, 1000 * a * n // (l * r))
 
 

@@ -5,8 +5,9 @@ words that follow.  Pointers are sent to tasks by their two leading words, and e
 own by multikey three-way quicksort: a partition of equal words is a phrase and its size the count,
 and a partition smaller than the least count is abandoned with all that lies below it.
 
-Most positions start no frequent phrase.  A table of hashed word pairs, whose size is bounded, tells
-nearly all of these apart before anything is sent; it only ever lets too many pass, never too few.
+Most positions start no frequent phrase.  A table of hashed words and word pairs, whose size is
+bounded, tells nearly all of these apart before anything is sent; it only ever lets too many pass,
+never too few.  Once it is full, on many terabytes, more pointers are sent and the results stay the same.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vaultline.llm.tables import stored, text_of
+from vaultline.llm.tables import byte_planes, from_byte_planes, stored, text_of
 
 LONGEST = 5
 BLOCK_BYTES = 8 << 20
-# A pair of leading words with more than this many different endings is spread over several tasks.
-CROWDED = 200_000
-POINTERS_PER_TASK = 1_000_000
-# The pair table holds a bit for each bucket: 64 MB at most.
+# Text behind one task's pointers.
+TASK_BYTES = 64 << 20
+# A pair of words found more often than this is spread over several tasks.
+CROWDED = 1_000_000
+# The table of words and pairs holds a bit for each bucket: 64 MB at most.
 LEAST_BITS, MOST_BITS = 16, 29
 
 _BREAK = b"\xff"  # in no UTF-8 text
@@ -57,88 +59,109 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     yield from held.items()
 
 
-def _pair_buckets(lang: str, words: list[bytes], codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose word and the next belong to one piece, and the bucket of each such pair."""
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(29))
+
+
+def _hashes(lang: str, words: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each distinct word, the positions that continue within their piece, and a hash of each such pair."""
     import xxhash
 
     seed = xxhash.xxh64_intdigest(lang) & 0xFFFFFFFF
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+    single = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
     at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    mixed = (hashes[codes[at]] ^ (hashes[codes[at + 1]] >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15) + hashes[codes[at + 1]]
-    return at, (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)
-
+    return single, at, _mixed(single[codes[at]] * np.uint64(0x9E3779B97F4A7C15) + single[codes[at + 1]])
 
-def count_words(texts: DataFrame, bits: int, parts: int, least: int) -> DataFrame:
-    """Word counts (lang, word, n) and, in other rows, bucket counts of word pairs (part, buckets, counts) per block.
 
-    ``parts`` is a power of two; a bucket's part is given by its highest bits.
-    """
+def _bucket_counts(texts: DataFrame, bits: int, parts: int) -> DataFrame:
+    """How many words and pairs fall in each bucket, per block of text and part of the table: part, steps, counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = (1 << bits) // parts
         for lang, block in _blocks(batches):
             words, codes = split_words(block)
-            seen = np.bincount(codes, minlength=len(words))[1:]
-            n = len(seen)
-            none = pa.nulls(n, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), pa.array(words[1:], pa.binary()).cast(pa.string()), pa.array(seen), pa.nulls(n, pa.int32()), none, none], names)
-            buckets, counts = np.unique(_pair_buckets(lang, words, codes, bits)[1], return_counts=True)
-            counts = np.minimum(counts, min(least, 255)).astype(np.uint8)
-            width = (1 << bits) // parts
+            single, _, pairs = _hashes(lang, words, codes)
+            buckets, counts = np.unique(np.concatenate([single[codes[codes > 0]], pairs]) >> np.uint64(64 - bits), return_counts=True)
             cuts = np.searchsorted(buckets, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
             own = [k for k in range(parts) if cuts[k] < cuts[k + 1]]
-            n = len(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64()), pa.array(own, pa.int32()),
-                 pa.array([(buckets[cuts[k]:cuts[k + 1]] - np.uint64(k * width)).astype(np.uint32).tobytes() for k in own], pa.binary()),
-                 pa.array([counts[cuts[k]:cuts[k + 1]].tobytes() for k in own], pa.binary())], names)
+            steps = [byte_planes(np.diff(buckets[cuts[k]:cuts[k + 1]], prepend=np.uint64(k * width)).astype(np.uint32)) for k in own]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(steps, pa.binary()), pa.array(
+                [byte_planes(counts[cuts[k]:cuts[k + 1]].astype(np.uint32)) for k in own], pa.binary())], ["part", "steps", "counts"])
 
-    names = ["lang", "word", "n", "part", "buckets", "counts"]
-    return texts.mapInArrow(count, "lang string, word string, n long, part int, buckets binary, counts binary")
+    return texts.mapInArrow(count, "part int, steps binary, counts binary")
 
 
-def frequent_buckets(counted: DataFrame, bits: int, parts: int, least: int) -> np.ndarray:
-    """One bit per bucket: whether its pairs together reach ``least`` (255 at most is asked for)."""
+def frequent_buckets(texts: DataFrame, bits: int, parts: int, least: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
+    """One bit per bucket, set where its words and pairs together reach ``least``; and the buckets above ``crowded``."""
     width = (1 << bits) // parts
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, buckets, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                total = totals.setdefault(part, np.zeros(width, np.uint32))
-                total[np.frombuffer(buckets, np.uint32)] += np.frombuffer(counts, np.uint8)
+            for part, steps, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                total = totals.setdefault(part, np.zeros(width, np.int64))
+                total[np.cumsum(from_byte_planes(steps, np.uint32), dtype=np.int64)] += from_byte_planes(counts, np.uint32)
         for part, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(total >= min(least, 255)).tobytes()])], ["part", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(total >= least).tobytes()]), pa.array([np.flatnonzero(total > crowded) + part * width])], ["part", "bits", "crowded"])
 
-    rows = counted.filter("part is not null").select("part", "buckets", "counts").repartitionById(parts, "part").mapInArrow(add, "part int, bits binary")
-    table = np.zeros((parts, width // 8), np.uint8)
+    rows = _bucket_counts(texts, bits, parts).repartitionById(parts, "part").mapInArrow(add, "part int, bits binary, crowded array<long>")
+    table, full = np.zeros((parts, width // 8), np.uint8), []
     for r in rows.toLocalIterator():
         table[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return table.reshape(-1)
+        full += r["crowded"]
+    return table.reshape(-1), np.array(sorted(full), np.uint64)
+
+
+def _is_set(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return (table[buckets >> np.uint64(3)] >> (np.uint8(7) - (buckets & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def suffixes(texts: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
-    """Word sequences at all positions that may start a frequent phrase: lang, words (2 to 5, by spaces) and n per block."""
+POINTERS = "task int, lang string, total long, partial boolean, words binary, keys binary, counts binary"
+
+
+def send_pointers(texts: DataFrame, table: np.ndarray, crowded: np.ndarray, bits: int, tasks: int) -> DataFrame:
+    """Words and word sequences that may be frequent, many to a row, by the task that will sort them.
+
+    ``keys`` has ``LONGEST`` numbers a sequence, places in ``words`` from 1 on; ``counts`` says how often
+    the block has it.  Single words stand alone, so that the first word of a longer sequence isn't counted
+    again.  ``partial`` marks sequences whose leading pair is spread over tasks.  ``total`` adds up to all words.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in _blocks(batches):
             words, codes = split_words(block)
-            at, buckets = _pair_buckets(lang, words, codes, bits)
-            goes_on = np.zeros(len(codes) + LONGEST, bool)
-            goes_on[at] = frequent[buckets >> np.uint64(3)] >> (np.uint8(7) - (buckets & np.uint64(7)).astype(np.uint8)) & 1
+            single, at, pairs = _hashes(lang, words, codes)
+            seen = np.bincount(codes, minlength=len(words))
+            alone = np.flatnonzero(_is_set(table, single >> np.uint64(64 - bits)) & (np.arange(len(words)) > 0))
+            goes_on, leading = np.zeros(len(codes) + LONGEST, bool), np.zeros(len(codes), np.uint64)
+            goes_on[at], leading[at] = _is_set(table, pairs >> np.uint64(64 - bits)), pairs
             starts = np.flatnonzero(goes_on)
-            if not len(starts):
-                continue
             padded = np.append(codes, np.zeros(LONGEST, codes.dtype))
-            keys, open_ = [padded[starts]], np.ones(len(starts), bool)
+            columns, open_ = [padded[starts]], np.ones(len(starts), bool)
             for k in range(1, LONGEST):
                 open_ = open_ & goes_on[starts + k - 1]
-                keys.append(np.where(open_, padded[starts + k], 0))
-            order = np.lexsort(keys[::-1])
-            table = np.stack(keys, axis=1)[order]
-            first = np.flatnonzero(np.concatenate([[True], (table[1:] != table[:-1]).any(1)]))
-            counts = np.diff(np.append(first, len(table)))
-            lines = [b" ".join([words[c] for c in row if c]) for row in table[first].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lines)), pa.array(lines, pa.binary()).cast(pa.string()), pa.array(counts)], ["lang", "words", "n"])
-
-    return texts.mapInArrow(read, "lang string, words string, n long")
+                columns.append(np.where(open_, padded[starts + k], 0))
+            order = np.lexsort(columns[::-1])
+            keys = np.stack(columns, axis=1)[order]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))) if len(keys) else order
+            counts, keys, leading = np.diff(np.append(first, len(keys))), keys[first], leading[starts[order[first]]]
+            spread = np.isin(leading >> np.uint64(64 - bits), crowded)
+            for k in range(2, LONGEST):
+                leading = np.where(spread, _mixed(leading + single[keys[:, k]]), leading)
+
+            keys = np.vstack([np.pad(alone[:, None], ((0, 0), (0, LONGEST - 1))), keys])
+            counts, spread = np.append(seen[alone], counts), np.append(np.zeros(len(alone), bool), spread)
+            task = (np.append(single[alone], leading) & np.uint64(0xFFFFFFFF)) % np.uint64(tasks)
+            order = np.lexsort((task, spread))
+            target = task[order] * np.uint64(2) + spread[order]
+            out = [(0, lang, int(seen[1:].sum()), False, b"", b"", b"")]
+            for own in np.split(order, np.flatnonzero(np.diff(target.astype(np.int64))) + 1) if len(order) else []:
+                used, places = np.unique(np.append(0, keys[own]), return_inverse=True)
+                out.append((int(task[own[0]]), lang, 0, bool(spread[own[0]]), b" ".join([words[u] for u in used[1:]]), byte_planes(places[1:].astype(np.uint32)), byte_planes(counts[own].astype(np.uint32))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
+
+    names = [part.split()[0] for part in POINTERS.split(", ")]
+    kinds = [pa.int32(), pa.string(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
+    return texts.mapInArrow(read, POINTERS)
 
 
 def equal_partitions(keys: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -164,49 +187,42 @@ def equal_partitions(keys: np.ndarray, counts: np.ndarray, least: int) -> Iterat
                 waiting.append((equal, depth + 1))
 
 
-def count_phrases(pointers: DataFrame, least: int) -> DataFrame:
-    """Phrases of at least two words that occur ``least`` times or more: lang, phrase, n."""
-    total = pointers.count()
-    leading = F.substring_index("words", " ", 2)
-    # At most a thousand pairs.
-    crowded = pointers.groupBy("lang", leading.alias("pair")).agg(F.count("*").alias("rows")).filter(F.col("rows") > max(CROWDED, total // 1000)).select("lang", "pair", F.lit(True).alias("crowded"))
-    dealt = pointers.withColumn("pair", leading).join(F.broadcast(crowded), ["lang", "pair"], "left").select("lang", "words", "n", "pair", F.coalesce("crowded", F.lit(False)).alias("crowded"))
-    tasks = max(int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // POINTERS_PER_TASK)
-
+def count_phrases(pointers: DataFrame, tasks: int, least: int) -> DataFrame:
+    """Words and phrases that occur ``least`` times or more: lang, phrase, n."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {"": 0}
-        rows: dict[bool, list] = {False: [], True: []}
+        known: dict[bytes, int] = {b"": 0}
+        held: dict[tuple[str, bool, bool], list] = {}
         for batch in batches:
-            for lang, words, n, crowded in zip(*(c.to_pylist() for c in batch.columns)):
-                row = [known.setdefault(w, len(known)) for w in (" " + lang, *words.split(" "))]
-                rows[crowded].append((*row, *[0] * (LONGEST + 1 - len(row)), n))
+            for lang, partial, words, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                places = np.array([0, *(known.setdefault(w, len(known)) for w in words.split(b" "))], np.int32)
+                keys, counts = places[from_byte_planes(keys, np.uint32)].reshape(-1, LONGEST), from_byte_planes(counts, np.uint32).astype(np.int64)
+                alone = keys[:, 1] == 0
+                for single, own in ((True, alone), (False, ~alone)):
+                    held.setdefault((lang, partial, single), []).append((keys[own], counts[own]))
         names = list(known)
-        for crowded, own in rows.items():
-            table = np.array(own, np.int64).reshape(-1, LONGEST + 2)
-            keys = table[:, :-1]
-            # A crowded pair's pointers lie in several tasks, so that only the sum over these can tell.
-            found = [(names[keys[row, 0]][1:], " ".join(names[c] for c in keys[row, 1:depth]), size)
-                     for row, depth, size in equal_partitions(keys, table[:, -1], 1 if crowded else least) if depth > 2]
+        for (lang, partial, single), parts in held.items():
+            keys, counts = (np.concatenate(c) for c in zip(*parts))
+            # Where other tasks hold pointers of the same pair, only the sum over all of them can tell.
+            found = [(lang, b" ".join([names[c] for c in keys[row, :depth]]).decode(), size)
+                     for row, depth, size in equal_partitions(keys, counts, 1 if partial else least) if single or depth > 1]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["lang", "phrase", "n"])
 
-    routed = dealt.repartition(tasks, "lang", "pair", F.when(F.col("crowded"), F.col("words")))
-    counted = routed.select("lang", "words", "n", "crowded").mapInArrow(sort, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    routed = pointers.filter("total = 0").repartitionById(tasks, "task").select("lang", "partial", "words", "keys", "counts")
+    return routed.mapInArrow(sort, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def _words(phrase: str | Column, start: int | Column, length: int | Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, length), " ")
 
 
-def score_phrases(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
+def score_phrases(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Each phrase's weakest cut: lang, phrase, a, l, r, n and score = floor(1000 a n / (l r)).
 
-    ``phrases`` and ``words`` have lang, phrase and n (their counts), ``totals`` lang and n.
+    ``counts`` has lang, phrase and n, single words included, ``totals`` lang and n.
     """
-    counts = phrases.unionByName(words)
     size = F.size(F.split("phrase", " "))
-    cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
+    cuts = counts.filter(size > 1).select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
         "*", _words("phrase", F.lit(1), F.col("k")).alias("left"), _words("phrase", F.col("k") + 1, F.lit(LONGEST)).alias("right"))
     cut = cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"]).join(
         counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"]).join(totals, "lang")
@@ -230,17 +246,19 @@ def mine_phrases(docs: DataFrame, least: int = 100, best: int = 2000, text_colum
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), text_of(text_column).cast("binary").alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     bits = min(MOST_BITS, max(LEAST_BITS, (size // 64).bit_length()))
-    parts = 1 << min(10, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 << min(10, (wanted - 1).bit_length())
+    tasks = max(wanted, size // TASK_BYTES)
 
-    counted = stored(count_words(texts, bits, parts, least), "phrase-words")
-    words = stored(counted.filter("word is not null").groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("n")), "phrase-vocabulary")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    pointers = stored(suffixes(texts, frequent_buckets(counted, bits, parts, least), bits), "phrase-pointers")
-    phrases = stored(count_phrases(pointers, least), "phrases")
+    # At most some hundred buckets are crowded, as each holds a fixed share of all words.
+    table, crowded = frequent_buckets(texts, bits, parts, least, max(CROWDED, size // 4000))
+    pointers = stored(send_pointers(texts, table, crowded, bits, tasks), "phrase-pointers")
+    totals = pointers.groupBy("lang").agg(F.sum("total").alias("n"))
+    phrases = stored(count_phrases(pointers, tasks, least), "phrases")
 
     longer = phrases.withColumn("size", F.size(F.split("phrase", " "))).filter("size > 2")
     inner = longer.select("lang", F.explode(F.array(_words("phrase", F.lit(1), F.col("size") - 1), _words("phrase", F.lit(2), F.col("size") - 1))).alias("phrase"), F.col("n").alias("a"))
-    scored = score_phrases(phrases, words.filter(F.col("n") >= least), totals).join(inner, ["lang", "phrase", "a"], "left_anti")
+    scored = score_phrases(phrases, totals).join(inner, ["lang", "phrase", "a"], "left_anti")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First the best of each share of a language, so that no task sorts all of them.
     shares = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(parts)))

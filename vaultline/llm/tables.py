@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,14 @@ def text_of(column: str = "text") -> Column:
 def fold(id_column: str, parts: int) -> Column:
     """A stable fold number of a row: CRC-32 of its id as text, modulo ``parts``."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % parts
+
+
+def byte_planes(values: np.ndarray) -> bytes:
+    """Integers byte by byte: all lowest bytes first.  Compression then removes the many zero bytes."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_byte_planes(data: bytes, kind: type) -> np.ndarray:
+    """The integers that ``byte_planes`` wrote."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
