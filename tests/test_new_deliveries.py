@@ -1,5 +1,6 @@
 """New landing files are seen by reports of the same session, and interrupted work is finished."""
 
+import os
 import shutil
 from datetime import datetime
 
@@ -14,7 +15,8 @@ from vaultline.streaming import vault_stream
 
 def test_reports_follow_new_landing_files(spark, data_dir, tmp_path):
     folder = str(tmp_path / "landing")
-    shutil.copytree(f"{data_dir}/sf0.001", folder, ignore=shutil.ignore_patterns("cust_landing*"))
+    os.mkdir(folder)  # the data folder may be read-only, and a copied tree would be too
+    shutil.copyfile(f"{data_dir}/sf0.001/order_landing.parquet", f"{folder}/order_landing.parquet")
     feed = spark.read.parquet(f"{data_dir}/sf0.001/cust_landing.parquet")
     path = f"{folder}/cust_landing.parquet"
     feed.orderBy("filename", "file_row_seq").limit(50).write.parquet(path)

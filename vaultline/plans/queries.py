@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import HashSpec, composite_hash_key, hash_key, hashdiff_text, digest
-from vaultline.functions.rules import TIER_LABELS, priority_tier, tier1_violation
+from vaultline.functions.rules import priority_tier
 from vaultline.model import (
     CUSTOMER_PAYLOAD,
     HUB_CUSTOMER,
@@ -32,7 +32,8 @@ from vaultline.operators.business import (
     enrich_with_names,
 )
 from vaultline.operators.raw_vault import hub_delta, link_delta, sat_delta
-from vaultline.plans import jobs
+from vaultline.plans import build, checks, jobs
+from vaultline.plans.mapping import SUPPLY_SOURCES, load_sources, stored_hashes
 from vaultline.plans.load import load_reference, load_vault, LoadOptions
 from vaultline.plans.staging import (
     accepted_customers,
@@ -42,7 +43,7 @@ from vaultline.plans.staging import (
     stage_orders as _stage_orders,
 )
 from vaultline.plans.store import VaultStore
-from vaultline.plans.vault import Vault, delivery_id, first_load_store, scratch_store
+from vaultline.plans.vault import Vault, customer_pit, delivery_id, first_load_store, scratch_store
 from vaultline.sources import extract
 from vaultline.sources.landing import conform_orders, flatten_customers, read_table
 
@@ -483,11 +484,6 @@ def pit_grid(spark: SparkSession, folder: str) -> DataFrame:
     return pit.pit_grid(v.hub_customer, "CUSTOMER_HK", first, last)
 
 
-def customer_pit(v: Vault, first, last) -> DataFrame:
-    """Customer PIT pointers over the spine days from ``first`` to ``last``."""
-    return pit.pit(v.hub_customer, "CUSTOMER_HK", {"SAT_CUSTOMER_DETAILS": v.sat_customer_details}, first, last)
-
-
 def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Point-in-time customer pointers over the whole spine, stored by replacement."""
     v = vault(spark, folder)
@@ -603,26 +599,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Values repeated in columns that must be unique."""
     v, dc, do, _ = _marts(spark, folder)
-    return _union([
-        quality.unique(v.hub_customer, "CUSTOMER_HK", "hub_customer"),
-        quality.unique(v.hub_order, "ORDER_HK", "hub_order"),
-        quality.unique(v.link_customer_order, "CUSTOMER_ORDER_HK", "link_customer_order"),
-        quality.unique(dc, "CUSTOMER_ID", "dim_customer"),
-        quality.unique(do, "ORDER_ID", "dim_order"),
-        quality.unique(conform_orders(order_landing(spark, folder)), "O_ORDERKEY", "orders_landing_typed"),
-    ])
+    return checks.unique_columns(v, dc, do, order_landing(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of columns that must be filled, zeros included."""
-    v = vault(spark, folder)
-    return _union([
-        quality.not_null(v.hub_customer, v.hub_customer.columns, "hub_customer"),
-        quality.not_null(v.hub_order, v.hub_order.columns, "hub_order"),
-        quality.not_null(v.link_customer_order, v.link_customer_order.columns, "link_customer_order"),
-        quality.not_null(v.sat_customer_details, ["CUSTOMER_HK", "CUSTOMER_HASHDIFF", LDTS, RSRC], "sat_customer_details"),
-        quality.not_null(v.sat_order_details, ["ORDER_HK", "ORDER_HASHDIFF", LDTS, RSRC], "sat_order_details"),
-    ])
+    return checks.filled_columns(vault(spark, folder))
 
 
 _PIT_STORES: dict[str, str] = {}
@@ -646,107 +628,48 @@ def _pit_table(spark: SparkSession, folder: str, v: Vault) -> DataFrame:
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows without a parent, per checked relationship."""
     v = vault(spark, folder)
-    p = _pit_table(spark, folder, v)
-    return _union([
-        quality.relationships(v.link_customer_order, "CUSTOMER_HK", v.hub_customer, "CUSTOMER_HK", "link_customer_order", "hub_customer"),
-        quality.relationships(v.link_customer_order, "ORDER_HK", v.hub_order, "ORDER_HK", "link_customer_order", "hub_order"),
-        quality.relationships(v.sat_customer_details, "CUSTOMER_HK", v.hub_customer, "CUSTOMER_HK", "sat_customer_details", "hub_customer"),
-        quality.relationships(v.sat_order_details, "ORDER_HK", v.hub_order, "ORDER_HK", "sat_order_details", "hub_order"),
-        quality.relationships(p, "SAT_CUSTOMER_DETAILS_PK", v.hub_customer, "CUSTOMER_HK", "pit_customer", "hub_customer"),
-    ])
-
-
-ORDER_STATUSES = ("O", "F", "P")
-ORDER_PRIORITIES = ("1-URGENT", "2-HIGH", "3-MEDIUM", "4-NOT SPECIFIED", "5-LOW")
+    return checks.parents(v, _pit_table(spark, folder, v))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside accepted lists, with counts."""
-    _, _, do, _ = _marts(spark, folder)
-    typed = conform_orders(order_landing(spark, folder))
-    return _union([
-        quality.accepted_values(do, "ORDER_PRIORITY_BUCKET", TIER_LABELS, "dim_order"),
-        quality.accepted_values(typed, "O_ORDERSTATUS", ORDER_STATUSES, "orders_landing_typed"),
-        quality.accepted_values(typed, "O_ORDERPRIORITY", ORDER_PRIORITIES, "orders_landing_typed"),
-    ])
+    return checks.listed_values(_marts(spark, folder)[2], order_landing(spark, folder))
 
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated combinations where the grain must be unique."""
     v = vault(spark, folder)
-    p = _pit_table(spark, folder, v)
-    return _union([
-        quality.unique_combination(p, ["CUSTOMER_HK", "AS_OF_DATE"], "pit_customer"),
-        quality.unique_combination(v.sat_customer_details, ["CUSTOMER_HK", LDTS], "sat_customer_details"),
-        quality.unique_combination(v.sat_order_details, ["ORDER_HK", LDTS], "sat_order_details"),
-    ])
+    return checks.grains(v, _pit_table(spark, folder, v))
 
 
 def check_tier1_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Business-satellite rows labelled Tier-1 that break the Tier-1 rule."""
-    bv = vault(spark, folder).bv_sat_order
-    bad = quality.rule_violations(bv, F.col("ORDER_PRIORITY_BUCKET") == F.lit("Tier-1"), tier1_violation())
-    return bad.select("ORDER_HK", LDTS, "O_ORDERPRIORITY", "O_TOTALPRICE", "ORDER_PRIORITY_BUCKET")
+    return checks.tier1_rule(vault(spark, folder))
 
 
 def duplicate_hashdiffs(spark: SparkSession, folder: str) -> DataFrame:
     """(key, hashdiff) pairs stored more than once in either satellite."""
-    v = vault(spark, folder)
-    return quality.repeated_pairs(v.sat_customer_details, "CUSTOMER_HK", "CUSTOMER_HASHDIFF", "sat_customer_details") \
-        .unionByName(quality.repeated_pairs(v.sat_order_details, "ORDER_HK", "ORDER_HASHDIFF", "sat_order_details"))
+    return checks.repeated_versions(vault(spark, folder))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Newest load time and age of each landing table, with a warning past 24 hours."""
-    return quality.freshness(cust_landing(spark, folder), "ldts", FRESHNESS_NOW, 24, "cust_landing").unionByName(
-        quality.freshness(order_landing(spark, folder), "ldts", FRESHNESS_NOW, 24, "order_landing"))
-
-
-# Which checks only warn; all others fail the build.
-WARN_ONLY = ("duplicate_hashdiffs", "source_freshness", "check_unique_combination")
-
-
-def check_suite_results(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per check: CHECK_NAME, FAILURES, STATUS ('pass', 'warn' or 'fail')."""
-    def rows(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("FAILURES"))
-
-    def summed(df: DataFrame) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("FAILURES"), F.lit(0)).cast("bigint").alias("FAILURES"))
-
-    parts = {
-        "check_unique": rows(check_unique(spark, folder)),
-        "check_not_null": summed(check_not_null(spark, folder)),
-        "check_relationships": summed(check_relationships(spark, folder)),
-        "check_accepted_values": rows(check_accepted_values(spark, folder)),
-        "check_unique_combination": summed(check_unique_combination(spark, folder)),
-        "check_tier1_rule": rows(check_tier1_rule(spark, folder)),
-        "duplicate_hashdiffs": rows(duplicate_hashdiffs(spark, folder)),
-        "source_freshness": rows(source_freshness(spark, folder).where(F.col("STATUS") == "warn")),
-    }
-    out = _union([df.select(F.lit(name).alias("CHECK_NAME"), "FAILURES") for name, df in parts.items()])
-    status = F.when(F.col("FAILURES") == 0, F.lit("pass")).when(
-        F.col("CHECK_NAME").isin(*WARN_ONLY), F.lit("warn")).otherwise(F.lit("fail"))
-    return out.withColumn("STATUS", status)
-
-
-class CheckFailed(RuntimeError):
-    """Raised when a check of the suite fails the build."""
+    return checks.feed_ages(cust_landing(spark, folder), order_landing(spark, folder), FRESHNESS_NOW)
 
 
 def check_suite(spark: SparkSession, folder: str, *, fail_on_error: bool = False) -> DataFrame:
-    """Run the vault's checks; with ``fail_on_error`` a 'fail' status raises CheckFailed.
+    """Run all checks over the vault of ``folder`` and store one status per check.
 
-    The results are materialised once so that the statuses and the raised error
-    agree.
+    With ``fail_on_error`` a 'fail' status then raises CheckFailed.
     """
-    res = check_suite_results(spark, folder)
-    rows = res.collect()  # one row per check
-    out = spark.createDataFrame(rows, res.schema)
-    failed = [r.CHECK_NAME for r in rows if r.STATUS == "fail"]
-    if fail_on_error and failed:
-        raise CheckFailed(f"checks failed: {', '.join(failed)}")
-    return out
+    v, dc, do, _ = _marts(spark, folder)
+    suite = checks.run_suite(v, dc, do, _pit_table(spark, folder, v), cust_landing(spark, folder), order_landing(spark, folder), FRESHNESS_NOW)
+    store = scratch_store(spark, "check-suite")
+    store.append(suite, checks.RESULTS_TABLE)
+    results = store.read(checks.RESULTS_TABLE)
+    if fail_on_error:
+        checks.raise_for_failures(results)
+    return results
 
 
 # -- load jobs -----------------------------------------------------------------------
@@ -835,6 +758,28 @@ def csv_drop_to_vault(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "TABLE_NAME string, INSERTED bigint")
 
 
+def vault_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Three whole builds in one store: the landed files, the same with the drop folder's files, and a repeat.
+
+    Returns the rows of every object after each build.  Check statuses are stored with each build;
+    failing checks stop no later build.
+    """
+    from vaultline.plans.ingest import LANDING_TABLE, ingest_drop
+
+    store = scratch_store(spark, "vault-build")
+    cust = cust_landing(spark, folder)
+    nation, region = names(spark, folder)
+    store.append(order_landing(spark, folder), LANDING_TABLE)
+    rows = []
+    for number in (1, 2, 3):
+        if number == 2:
+            ingest_drop(store, read_table(spark, folder, "order_csv_drop"))
+        built = build.build(store, cust, store.read(LANDING_TABLE), nation, region, number=number,
+                            today=SPINE_TODAY, now=FRESHNESS_NOW, reference_ts=REFERENCE_TS)
+        rows += [(number, *row) for row in built]
+    return spark.createDataFrame(rows, "BUILD int, LAYER string, OBJECT_NAME string, ROWS bigint")
+
+
 def crash_repair_load(spark: SparkSession, folder: str) -> DataFrame:
     """Crash a load while the customer satellite commits, re-run, compare with a clean load."""
     after_crash, repaired_counts, repaired, clean = jobs.crash_and_repair(
@@ -958,6 +903,13 @@ def direct_feed_orders_by_region_tier(spark: SparkSession, folder: str) -> DataF
     return report_over(v, read_table(spark, folder, "nation"), read_table(spark, folder, "region"))
 
 
+def spec_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hubs, a three-parent link and satellites of suppliers, parts and order lines, from their declared mapping."""
+    store = scratch_store(spark, "supply-vault")
+    load_sources(store, SUPPLY_SOURCES, lambda table: read_table(spark, folder, table), DIRECT_LOAD_TS)
+    return stored_hashes(store, SUPPLY_SOURCES)
+
+
 EVENTS_TODAY = "2024-01-30"
 
 

@@ -218,3 +218,30 @@ SELECT CUSTOMER_HK, C_CUSTKEY, LOAD_DATETIME, RECORD_SOURCE FROM (
 WHERE rn = 1"""
 
 REFERENCE_SQL["hub_customer"] = CUSTOMER_HUB_SQL
+
+
+def _supply_rows(table: str, source: str, key: str, payload: dict[str, str] | None = None, needs: str = "TRUE") -> str:
+    """Distinct hashes of one supply table; ``payload`` maps sorted column names to SQL values."""
+    diff = f"unhex(sha1({_joined(list(payload.values()))}))" if payload else "CAST(NULL AS BLOB)"
+    return f"""SELECT DISTINCT '{table}' AS TABLE_NAME, unhex(sha1({key})) AS HK, {diff} AS HASHDIFF
+FROM {source} WHERE {needs} AND {key} IS NOT NULL"""
+
+
+def _amount(column: str) -> str:
+    return f"CAST({column} AS DECIMAL(12,2))"
+
+
+_LINE_KEY = f"NULLIF({_joined(['l_orderkey', 'l_linenumber', 'l_partkey', 'l_suppkey'])}, '-1^-1^-1^-1')"
+_LINE_PAYLOAD = {"l_discount": _amount("l_discount"), "l_extendedprice": _amount("l_extendedprice"), "l_linestatus": "l_linestatus",
+                 "l_quantity": _amount("l_quantity"), "l_returnflag": "l_returnflag", "l_shipdate": "CAST(l_shipdate AS DATE)", "l_tax": _amount("l_tax")}
+
+# Every row of the vault of suppliers, parts and order lines.
+SUPPLY_VAULT_SQL = "\nUNION ALL\n".join([
+    _supply_rows("hub_supplier", "supplier", _ht("s_suppkey")),
+    _supply_rows("sat_supplier", "supplier", _ht("s_suppkey"), {"s_acctbal": _amount("s_acctbal"), "s_name": "s_name", "s_nationkey": "s_nationkey"}),
+    _supply_rows("hub_part", "part", _ht("p_partkey")),
+    _supply_rows("sat_part", "part", _ht("p_partkey"), {"p_brand": "p_brand", "p_name": "p_name", "p_retailprice": _amount("p_retailprice"), "p_size": "p_size", "p_type": "p_type"}),
+    _supply_rows("hub_order", "lineitem", _ht("l_orderkey")),
+    _supply_rows("link_order_line", "lineitem", _LINE_KEY, needs="l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_suppkey IS NOT NULL"),
+    _supply_rows("sat_order_line", "lineitem", _LINE_KEY, _LINE_PAYLOAD),
+])

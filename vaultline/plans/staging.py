@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from vaultline.functions.hashing import DEFAULT_SPEC, HashSpec, composite_hash_key, hash_key, hashdiff
 from vaultline.model import (
     CUSTOMER_COLUMNS,
-    CUSTOMER_PAYLOAD,
     CUSTOMER_SOURCE,
     CUSTOMER_TYPES,
     LDTS,
     ORDER_COLUMNS,
-    ORDER_PAYLOAD,
     ORDER_TYPES,
     ORDERS_SOURCE,
     RSRC,
     HubSpec,
     SatSpec,
 )
+from vaultline.plans.mapping import CUSTOMER_FEED, ORDER_FEED, add_hashes
 from vaultline.sources.landing import conform_orders, flatten_customers
 
 STAGE_CUSTOMER_COLUMNS = [*CUSTOMER_COLUMNS, LDTS, RSRC, "CUSTOMER_HK", "CUSTOMER_HASHDIFF"]
@@ -44,20 +43,12 @@ def with_audit(df: DataFrame, load_ts: str | Column, source: str | Column) -> Da
 
 def add_customer_hashes(df: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
     """Customer hash key of C_CUSTKEY and the hashdiff of the seven payload columns."""
-    return df.withColumns({
-        "CUSTOMER_HK": hash_key("C_CUSTKEY", spec),
-        "CUSTOMER_HASHDIFF": hashdiff(list(CUSTOMER_PAYLOAD), spec),
-    })
+    return add_hashes(df, CUSTOMER_FEED, spec)
 
 
 def add_order_hashes(df: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
     """Order, customer and link keys (order key first) and the order payload hashdiff."""
-    return df.withColumns({
-        "ORDER_HK": hash_key("O_ORDERKEY", spec),
-        "CUSTOMER_HK": hash_key("O_CUSTKEY", spec),
-        "CUSTOMER_ORDER_HK": composite_hash_key(["O_ORDERKEY", "O_CUSTKEY"], spec),
-        "ORDER_HASHDIFF": hashdiff(list(ORDER_PAYLOAD), spec),
-    })
+    return add_hashes(df, ORDER_FEED, spec)
 
 
 def accepted_customers(flat: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.model import VAULT_TABLES
+from vaultline.operators import pit
 from vaultline.plans.load import LoadOptions, load_vault
 from vaultline.plans.store import VaultStore, new_store
 from vaultline.session import shared_root
@@ -37,6 +38,11 @@ def scratch_store(spark: SparkSession, label: str) -> VaultStore:
     return new_store(spark, f"{shared_root(spark)}/vaultline", label)
 
 
+def customer_pit(v: Vault, first: Column, last: Column) -> DataFrame:
+    """Customer PIT pointers over the spine days from ``first`` to ``last``."""
+    return pit.pit(v.hub_customer, "CUSTOMER_HK", {"SAT_CUSTOMER_DETAILS": v.sat_customer_details}, first, last)
+
+
 _FIRST_LOADS: dict[tuple[str, str], str] = {}
 
 
