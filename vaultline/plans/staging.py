@@ -52,8 +52,13 @@ def add_order_hashes(df: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def accepted_customers(flat: DataFrame) -> DataFrame:
-    """Flattened customer rows that stage (no reject reason)."""
-    return flat.where(F.col("REJECT_REASON").isNull())
+    """Flattened customer rows that stage (no reject reason).
+
+    Written as an expansion of none or one row: a plain filter would be moved below the
+    flattening and parse every record again for each field it looks at.
+    """
+    row = F.array(F.struct(*flat.columns))
+    return flat.select(F.inline(F.when(F.col("REJECT_REASON").isNull(), row)))
 
 
 def stage_customer(cust_landing: DataFrame, spec: HashSpec = DEFAULT_SPEC) -> DataFrame:

@@ -47,10 +47,13 @@ _FIRST_LOADS: dict[tuple[str, str], str] = {}
 
 
 def delivery_id(*tables: DataFrame) -> str:
-    """A digest of the files behind ``tables``: their paths, sizes and modification times."""
+    """A digest of the files behind ``tables``: their paths, sizes and modification times.
+
+    Only the list of files is read, none of their rows.
+    """
     parts = []
     for table in tables:
-        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = table.sparkSession.read.format("binaryFile").load(table.inputFiles()).select("path", "length", "modificationTime")
         n, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
         parts.append(f"{n}:{digest}")
     return "/".join(parts)

@@ -31,6 +31,19 @@ def _is_integer_type(dtype: str) -> bool:
     return dtype.startswith("decimal") and dtype.endswith(",0)") or dtype in ("int", "bigint")
 
 
+def _field_text(name: str, dtype: str) -> Column:
+    """A top-level field of the parsed record ``_v`` as text.
+
+    For integer fields a number such as 12.0 becomes 12; the text "12.0" stays as it is.
+    """
+    raw = F.variant_get(F.col("_v"), f"$.{name}", "string")
+    if not _is_integer_type(dtype):
+        return raw
+    kind = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+    # The kind is asked for only where it matters, as it is dear.
+    return F.when(raw.contains(".") & (kind != F.lit("STRING")), F.regexp_replace(raw, r"\.0+$", "")).otherwise(raw)
+
+
 def flatten_json(
     df: DataFrame,
     json_col: str,
@@ -48,17 +61,18 @@ def flatten_json(
     'bad_value' when a present field cannot be typed (that column is NULL).
     """
     parsed = df.select("*", F.try_parse_json(F.col(json_col)).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False))
+    # Each field's text is taken once, in a projection of its own, as later steps use it several times.
+    texts = {name: f"_text{i}" for i, name in enumerate(fields)}
+    parsed = parsed.select("*", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False)).alias("_object"),
+                           *(_field_text(name, dtype).alias(texts[name]) for name, dtype in fields.items()))
+    is_object = F.col("_object")
     out: dict[str, Column] = {}
     bad: list[Column] = []
     for name, dtype in fields.items():
-        raw = F.variant_get(F.col("_v"), f"$.{name}", "string")
+        raw = F.col(texts[name])
         if dtype == "string":
             value = raw
         elif _is_integer_type(dtype):
-            # A number such as 12.0 is an integer; the text "12.0" is not.
-            kind = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
-            raw = F.when(kind == F.lit("STRING"), raw).otherwise(F.regexp_replace(raw, r"\.0+$", ""))
             value = text.integer_value(raw, dtype)
             bad.append(text.integer_is_bad(raw, dtype))
         else:
