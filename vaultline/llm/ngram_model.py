@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.tables import new_folder, stored, text_of
+from vaultline.llm.tables import byte_planes, from_byte_planes, new_folder, stored, text_of
 from vaultline.llm.token_files import pack_bits, unpack_bits
 
 BLOCK_BYTES = 16 << 20
@@ -31,16 +31,6 @@ END_HASH = 0x9E3779B97F4A7C15
 STEP = 32
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers byte by byte: all lowest bytes first.  Compression then removes the many zero bytes."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
-
-
 class EliasFano:
     """A monotone sequence of integers in about two bits an item more than their spacing needs."""
 
@@ -71,26 +61,25 @@ def _codes(shares: np.ndarray) -> np.ndarray:
     return np.clip(255 + np.rint(STEP * np.log10(shares)), 1, 255).astype(np.uint8)
 
 
-def build_trie(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray) -> tuple[bytes, int, int]:
-    """One part of the trie from (context hash, successor hash, count) triples; also its tokens and contexts."""
+def build_trie(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray) -> tuple[bytes, int, int, int, int]:
+    """One part of the trie from (context hash, successor hash, count) triples.
+
+    Also its tokens and contexts, and how many pairs occur once and twice.  Smoothing needs the
+    latter two of all parts, so the part holds counts and gets its probabilities when it is opened.
+    """
     words, rank = np.unique(contexts, return_inverse=True)
     pairs, place = np.unique(rank.astype(np.uint64) << np.uint64(32) | successors, return_inverse=True)
-    seen = np.bincount(place, counts, len(pairs))
+    seen = np.bincount(place, counts, len(pairs)).astype(np.int64)
     first = np.searchsorted(pairs, np.arange(len(words) + 1, dtype=np.uint64) << np.uint64(32))
     totals = np.add.reduceat(seen, first[:-1])
-    once, twice = (seen == 1).sum(), (seen == 2).sum()
-    discount = once / (once + 2 * twice) if once else 0.5
-    share = np.maximum(seen - discount, 1e-3) / np.repeat(totals, np.diff(first))
-    codes = _codes(share)
-    backoff = _codes(discount * np.diff(first) / totals)
     levels = [EliasFano.encode(words), EliasFano.encode(first), EliasFano.encode(pairs)]
-    return b"".join([*levels, totals.astype(np.int64).tobytes(), backoff.tobytes(), codes.tobytes()]), int(totals.sum()), len(words)
+    return b"".join([*levels, byte_planes(totals), byte_planes(seen)]), int(totals.sum()), len(words), int((seen == 1).sum()), int((seen == 2).sum())
 
 
 class Trie:
     """A part of the trie, mapped from a file that is gone from its folder as soon as it is open."""
 
-    def __init__(self, data: bytes) -> None:
+    def __init__(self, data: bytes, discount: float) -> None:
         with tempfile.TemporaryFile() as file:
             file.write(data)
             file.flush()
@@ -101,9 +90,11 @@ class Trie:
         self._pairs, size = EliasFano.decode(self._map[at:])
         at += size
         n = len(self.words)
-        self.totals = np.frombuffer(self._map[at:at + 8 * n], np.int64)
-        self.backoff = np.frombuffer(self._map[at + 8 * n:at + 9 * n], np.uint8)
-        self._codes = np.frombuffer(self._map[at + 9 * n:], np.uint8)
+        self.totals = from_byte_planes(self._map[at:at + 8 * n], np.int64)
+        seen = from_byte_planes(self._map[at + 8 * n:], np.int64)
+        successors = np.diff(self.first.astype(np.int64))
+        self.backoff = _codes(discount * successors / self.totals)
+        self._codes = _codes(np.maximum(seen - discount, 1e-3) / np.repeat(self.totals, successors))
 
     def find(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count and back-off weight of each context, and the probability code of each successor."""
@@ -130,7 +121,7 @@ def read_blocks(docs: DataFrame, train: Column, id_column: str, text_column: str
         def block() -> pa.RecordBatch:
             words = np.array([END_HASH, *(xxhash.xxh64_intdigest(w) for w in list(known)[1:])], np.uint64)
             values = [f"{TaskContext.get().partitionId()}-{number}", np.array(ids, np.int64).tobytes(), np.array(lengths, np.int64).tobytes(),
-                      np.array(flags, np.uint8).tobytes(), _planes(np.concatenate(codes)), words.tobytes()]
+                      np.array(flags, np.uint8).tobytes(), byte_planes(np.concatenate(codes)), words.tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([values[0]]), *(pa.array([v], pa.binary()) for v in values[1:])], ["block", "ids", "lengths", "train", "codes", "words"])
 
         for batch in batches:
@@ -175,7 +166,7 @@ def word_pairs(blocks: DataFrame, parts: int, training: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                codes, words = _from_planes(row["codes"], np.int32), np.frombuffer(row["words"], np.uint64)
+                codes, words = from_byte_planes(row["codes"], np.int32), np.frombuffer(row["words"], np.uint64)
                 keys, words, _ = _pair_keys(codes, words, parts)
                 if training:
                     keys = keys[np.repeat(np.frombuffer(row["train"], bool), np.frombuffer(row["lengths"], np.int64))]
@@ -187,7 +178,7 @@ def word_pairs(blocks: DataFrame, parts: int, training: bool) -> DataFrame:
                 for part in np.flatnonzero(np.diff(cuts)):
                     a, b = cuts[part], cuts[part + 1]
                     low, top = borders[a], borders[b]
-                    out.append((int(part), row["block"], contexts[a:b].tobytes(), _planes(sizes[a:b].astype(np.uint32)), pairs[low:top].astype(np.uint32).tobytes(), _planes(counts[low:top].astype(np.uint32)) if training else b""))
+                    out.append((int(part), row["block"], contexts[a:b].tobytes(), byte_planes(sizes[a:b].astype(np.uint32)), pairs[low:top].astype(np.uint32).tobytes(), byte_planes(counts[low:top].astype(np.uint32)) if training else b""))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.string(), *[pa.binary()] * 4))], ["part", "block", "contexts", "sizes", "successors", "counts"])
 
@@ -199,17 +190,17 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
 
 
 def _joined_planes(column: pd.Series, kind: type) -> np.ndarray:
-    return np.concatenate([_from_planes(data, kind) for data in column])
+    return np.concatenate([from_byte_planes(data, kind) for data in column])
 
 
 def train_trie(blocks: DataFrame, parts: int) -> DataFrame:
-    """The trie of the blocks' training texts, stored: part, trie, tokens and types."""
+    """The trie of the blocks' training texts, stored: part, trie, tokens, types, once and twice."""
     def build(group: pd.DataFrame) -> pd.DataFrame:
         contexts = np.repeat(_joined(group["contexts"], np.uint64), _joined_planes(group["sizes"], np.uint32))
-        trie, tokens, types = build_trie(contexts, _joined(group["successors"], np.uint32), _joined_planes(group["counts"], np.uint32))
-        return pd.DataFrame({"part": group["part"].iloc[:1], "trie": [trie], "tokens": [tokens], "types": [types]})
+        part = build_trie(contexts, _joined(group["successors"], np.uint32), _joined_planes(group["counts"], np.uint32))
+        return pd.DataFrame([(group["part"].iloc[0], *part)], columns=["part", "trie", "tokens", "types", "once", "twice"])
 
-    return stored(word_pairs(blocks, parts, True).groupBy("part").applyInPandas(build, "part int, trie binary, tokens long, types long"), "ngram-trie")
+    return stored(word_pairs(blocks, parts, True).groupBy("part").applyInPandas(build, "part int, trie binary, tokens long, types long, once long, twice long"), "ngram-trie")
 
 
 def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -227,22 +218,24 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     read_blocks(docs, train, id_column, text_column).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     model = train_trie(blocks, parts)
-    tokens, types = model.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    tokens, types, once, twice = model.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "once", "twice"))).first()
+    # One discount for the whole corpus, so that scores don't depend on how the trie is split.
+    discount = once / (once + 2 * twice) if once else 0.5
 
     def answer(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        trie = Trie(part["trie"].iloc[0]) if len(part) else None
+        trie = Trie(part["trie"].iloc[0], discount) if len(part) else None
         rows = []
         for row in asked.itertuples():
-            contexts, sizes, successors = np.frombuffer(row.contexts, np.uint64), _from_planes(row.sizes, np.uint32), np.frombuffer(row.successors, np.uint32)
+            contexts, sizes, successors = np.frombuffer(row.contexts, np.uint64), from_byte_planes(row.sizes, np.uint32), np.frombuffer(row.successors, np.uint32)
             found = trie.find(contexts, sizes, successors) if trie else (np.zeros(len(contexts), np.int64), np.full(len(contexts), 255, np.uint8), np.zeros(len(successors), np.uint8))
-            rows.append((row.block, row.part, _planes(found[0]), found[1].tobytes(), found[2].tobytes()))
+            rows.append((row.block, row.part, byte_planes(found[0]), found[1].tobytes(), found[2].tobytes()))
         return pd.DataFrame(rows, columns=["block", "part", "seen", "backoff", "codes"])
 
     answers = word_pairs(blocks, parts, False).groupBy("part").cogroup(model.groupBy("part")).applyInPandas(answer, "block string, part int, seen binary, backoff binary, codes binary")
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, found = texts.iloc[0], found.sort_values("part")
-        codes, lengths = _from_planes(row["codes"], np.int32), np.frombuffer(row["lengths"], np.int64)
+        codes, lengths = from_byte_planes(row["codes"], np.int32), np.frombuffer(row["lengths"], np.int64)
         keys, _, rank = _pair_keys(codes, np.frombuffer(row["words"], np.uint64), parts)
         pair = np.unique(keys, return_inverse=True)[1]
         seen = _joined_planes(found["seen"], np.int64)[rank.astype(np.int64)][codes]
