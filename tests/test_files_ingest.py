@@ -5,8 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from vaultline.plans.ingest import ingest_folder, landed_records
 from vaultline.plans.staging import with_audit
-from vaultline.sources.files import ingest_json_lines, ingest_order_csv
+from vaultline.plans.vault import scratch_store
+from vaultline.sources.files import ingest_json_lines, ingest_order_csv, list_files, numbered_lines
 
 
 def test_json_lines_keep_lineage_and_row_numbers(spark):
@@ -42,3 +44,40 @@ def test_with_audit_constants_and_columns(spark):
     b = with_audit(df, F.col("t"), F.col("v")).first()
     assert str(a.LOAD_DATETIME) == "2026-01-05 00:00:00" and a.RECORD_SOURCE == "SRC"
     assert str(b.LOAD_DATETIME) == "2026-01-01 10:00:00" and b.RECORD_SOURCE == "x"
+
+
+def test_lines_of_many_blocks_are_numbered_in_file_order(spark, tmp_path):
+    # Made-up lines of very different lengths, some of them empty or with a carriage return.
+    want = {}
+    for name in ("a/one.json", "b c/two+1.json"):
+        lines = ["x" * (i * 37 % 211) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+        want[name] = lines
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes("".join(x + "\n" for x in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        paths = [r.path for r in list_files(spark, str(tmp_path), "*.json").collect()]
+        lines = numbered_lines(spark, paths, root=str(tmp_path)).persist()
+        assert spark.read.text(paths).rdd.getNumPartitions() > 10
+        got = {name: [r.line for r in lines.where(F.col("filename") == name).orderBy("line_no").collect()] for name in want}
+        assert got == want
+        assert {(r.filename, r.a, r.b, r.n) for r in lines.groupBy("filename").agg(
+            F.min("line_no").alias("a"), F.max("line_no").alias("b"), F.countDistinct("line_no").alias("n")).collect()} == {(n, 1, 3000, 3000) for n in want}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_folder_lands_once(spark, tmp_path):
+    # Made-up files: one customer file with a blank line, one order file with a bad line.
+    (tmp_path / "c.json").write_text('{"C_CUSTKEY": 1}\n\nnot json\n')
+    (tmp_path / "o.csv").write_text("header\n1,2,O,10.50,2026-06-01,1-URGENT,Clerk#1,0,ok\n\n2,3,O\n")
+    store = scratch_store(spark, "folder-test")
+    assert ingest_folder(store, str(tmp_path), "2026-07-01 06:00:00") == {"customer": 3, "orders": 1, "quarantined": 1}
+    assert ingest_folder(store, str(tmp_path), "2026-07-02 06:00:00") == {"customer": 0, "orders": 0, "quarantined": 0}
+    (tmp_path / "d.json").write_text('{"C_CUSTKEY": 9}\n')
+    assert ingest_folder(store, str(tmp_path), "2026-07-02 06:00:00") == {"customer": 1, "orders": 0, "quarantined": 0}
+    rows = [(r.FEED, r.FILENAME, r.FILE_ROW_SEQ, r.RAW_JSON, r.O_ORDERKEY) for r in landed_records(store).collect()]
+    assert sorted(rows, key=repr) == sorted([("customer", "c.json", 1, '{"C_CUSTKEY": 1}', None), ("customer", "c.json", 2, "", None),
+                                             ("customer", "c.json", 3, "not json", None), ("customer", "d.json", 1, '{"C_CUSTKEY": 9}', None),
+                                             ("orders", "o.csv", 1, None, 1)], key=repr)

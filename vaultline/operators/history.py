@@ -106,6 +106,26 @@ def changed_rows(
     return kept.select(*df.columns)
 
 
+def versions_at(moments: DataFrame, versions: DataFrame, key: str, at: str, ldts: str, hashdiff: str) -> DataFrame:
+    """The stored version of ``key`` that was current at each distinct (key, ``at``) of ``moments``.
+
+    Adds the version's load time and hashdiff, NULL where the key had none yet.  A version counts
+    from its load time on; of two at one time the greater hashdiff wins.  As in
+    ``neighbour_value``, rows are dealt by key and day and one row a day carries over what came before.
+    """
+    version = F.struct(F.col(ldts), F.col(hashdiff))
+    stored = versions.groupBy(key, F.col(ldts).alias("_at")).agg(F.max(version).alias("_version"))
+    rows = moments.select(key, F.col(at).alias("_at"), F.lit(True).alias("_asked")).distinct().unionByName(
+        stored.withColumn("_asked", F.lit(False)), allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(key, "_day").agg(F.max("_version").alias("_version")).select(
+        key, "_day", F.max("_version").over(earlier).alias("_version"), F.lit(False).alias("_asked"))
+    # Rows without a time sort first; rows of one time see each other.
+    current = F.max("_version").over(Window.partitionBy(key, "_day").orderBy(F.col("_at").asc_nulls_first()))
+    found = rows.unionByName(before, allowMissingColumns=True).withColumn("_version", current).where("_asked")
+    return found.select(key, F.col("_at").alias(at), F.col(f"_version.{ldts}").alias(ldts), F.col(f"_version.{hashdiff}").alias(hashdiff))
+
+
 def new_keys(df: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
     """Rows whose ``key`` is not stored in ``existing`` (anti join)."""
     if existing is None:

@@ -34,6 +34,7 @@ from vaultline.operators.business import (
 from vaultline.operators.raw_vault import hub_delta, link_delta, sat_delta
 from vaultline.plans import build, checks, jobs
 from vaultline.plans.mapping import SUPPLY_SOURCES, load_sources, stored_hashes
+from vaultline.plans.extra_fields import field_history, unexpected_fields
 from vaultline.plans.load import load_reference, load_vault, LoadOptions
 from vaultline.plans.staging import (
     accepted_customers,
@@ -852,6 +853,14 @@ def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return fields.groupBy("FIELD_NAME").agg(*agg).unionByName(unparseable)
 
 
+def sat_customer_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the satellite of customer fields outside the fixed schema and load their history."""
+    store = scratch_store(spark, "extra-fields")
+    fields = unexpected_fields(cust_landing(spark, folder), EXPECTED_CUSTOMER_FIELDS)
+    store.append(field_history(fields), "sat_customer_extra_fields")
+    return store.read("sat_customer_extra_fields")
+
+
 def approx_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per load day (relative error 1%)."""
     s = staged_customers(spark, folder).where(F.col("CUSTOMER_HK").isNotNull())
