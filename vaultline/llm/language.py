@@ -7,7 +7,6 @@ so a few wrong bits do no harm.  A close second marks the answer as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from vaultline.llm.tables import text_of
 
 BUCKET_BITS = 13
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ def identify_languages(docs: DataFrame, train: Column, id_column: str = "doc_id"
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 texts = part.column(1).to_pylist()
-                known = np.array([bool(model and _LETTER.search(t)) for t in texts])
+                known = np.array([model is not None and any(map(str.isalpha, t)) for t in texts])
                 names, scores, lead = model.classify(texts) if model else ([UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([n if k else UNKNOWN for n, k in zip(names, known)]), pa.array(np.where(known, scores, 0.0).astype(float)), pa.array(~known | (lead < 0.2))],

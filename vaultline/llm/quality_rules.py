@@ -3,7 +3,8 @@
 Simple rules vote good or bad on a document, or abstain.  No rule is trusted as it is: expectation
 maximisation over the vote patterns of the whole corpus estimates how often each rule votes each
 way on good and on bad documents, and a document is kept by its posterior probability of being
-good.  One strong vote can then outweigh many weak ones, unlike a filter that wants every rule passed.
+good.  One doubtful vote is outvoted by good ones, while several together or a strong one are not, unlike
+in a filter that wants every rule passed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from vaultline.llm.tables import SPACES, stored, text_of
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Each rule: a share, the value up to which it votes good, and the value from which it votes bad.
+# Each rule: a share, the value up to which it votes good, and the value from which it votes bad.  In
+# between it votes doubtful.  It abstains where the share has no base.
 RULES = {
     "symbols": ("n_symbols / nullif(n_words, 0)", 0.05, 0.3),
     "capitals": ("n_capitals / nullif(word_chars, 0)", 0.1, 0.4),
@@ -27,10 +29,12 @@ RULES = {
     "long_words": ("word_chars / nullif(n_words, 0)", 9.0, 14.0),
     "no_sentences": ("n_words / (n_stops + 1)", 40.0, 100.0),
 }
+BAD, DOUBTFUL, ABSTAINS, GOOD = -2, -1, 0, 1
 # How rules vote on good and on bad documents before any are seen, worth PRIOR_WEIGHT times the corpus.
-# A defect that never meets another gives the estimation nothing to compare with, so its rule needs this belief.
-VOTES_ON_GOOD = {-1: 0.002, 0: 0.05, 1: 0.948}
-VOTES_ON_BAD = {-1: 0.2, 0: 0.1, 1: 0.7}
+# A prior of fixed size fades as a corpus grows; a frequent defect that never meets another is then
+# taken for a trait of good documents.
+VOTES_ON_GOOD = {BAD: 0.002, DOUBTFUL: 0.05, GOOD: 0.948}
+VOTES_ON_BAD = {BAD: 0.2, DOUBTFUL: 0.15, GOOD: 0.65}
 PRIOR_WEIGHT = 2
 
 
@@ -64,40 +68,35 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "id", *kept, F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count("[#*$%&|<>]").alias("n_symbols"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"), count("[.!?]").alias("n_stops"),
+        count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"), count("[.!?\u3002\uFF01\uFF1F\u0964\u061F\u06D4]").alias("n_stops"),
         F.slice(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))), 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("windows")))
 
 
 def votes(statistics: DataFrame) -> DataFrame:
-    """Add one vote per rule: 1 good, -1 bad, 0 abstains (also where a share has no base)."""
+    """Add one vote per rule: GOOD, DOUBTFUL, BAD, or ABSTAINS where the share has no base."""
     return statistics.select("*", *(
-        F.expr(f"CASE WHEN {share} >= {bad} THEN -1 WHEN {share} <= {good} THEN 1 ELSE 0 END").alias(f"vote_{name}")
+        F.expr(f"CASE WHEN {share} >= {bad} THEN {BAD} WHEN {share} <= {good} THEN {GOOD} WHEN {share} IS NULL THEN {ABSTAINS} ELSE {DOUBTFUL} END").alias(f"vote_{name}")
         for name, (share, good, bad) in RULES.items()))
 
 
 def learn_rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[dict[int, float]]:
     """Expectation maximisation over vote patterns and their counts.
 
-    Returns, per rule, each vote's log likelihood ratio of a good document.  Starts from the belief
-    that a document with any bad vote is likely bad; good and bad count as equally likely before
-    the votes, so that a rare defect is not outvoted by the mass of clean documents.
+    Returns, per rule, each vote's log likelihood ratio of a good document; an abstention says
+    nothing.  Good and bad count as equally likely before the votes, so that a rare defect is not
+    outvoted by the mass of clean documents.
     """
-    total = sum(n for _, n in patterns)
-    beliefs = [VOTES_ON_BAD, VOTES_ON_GOOD]
-    good = [0.05 if -1 in p else 0.95 for p, _ in patterns]
-    weights = [{v: math.log(VOTES_ON_GOOD[v] / VOTES_ON_BAD[v]) for v in (-1, 0, 1)}] * len(RULES)
-    for _ in range(rounds if total else 0):
-        mass = [1.0, 1.0]
-        seen = [[{v: PRIOR_WEIGHT * total * belief[v] for v in (-1, 0, 1)} for _ in RULES] for belief in beliefs]
-        for (pattern, n), q in zip(patterns, good):
-            for side, share in ((0, (1 - q) * n), (1, q * n)):
-                mass[side] += share
-                for rule, vote in enumerate(pattern):
-                    seen[side][rule][vote] += share
-        size = math.log(mass[0] + PRIOR_WEIGHT * total) - math.log(mass[1] + PRIOR_WEIGHT * total)
-        weights = [{v: math.log(g[v] / b[v]) + size for v in (-1, 0, 1)} for b, g in zip(*seen)]
-        odds = (sum(w[v] for w, v in zip(weights, p)) for p, _ in patterns)
-        good = [1 / (1 + math.exp(-o)) for o in odds]
+    beliefs, prior = (VOTES_ON_GOOD, VOTES_ON_BAD), PRIOR_WEIGHT * sum(n for _, n in patterns)
+    weights = [{ABSTAINS: 0.0} | {v: math.log(VOTES_ON_GOOD[v] / VOTES_ON_BAD[v]) for v in VOTES_ON_GOOD} for _ in RULES]
+    for _ in range(rounds if prior else 0):
+        seen = [[{v: prior * share for v, share in belief.items()} for _ in RULES] for belief in beliefs]
+        for pattern, n in patterns:
+            good = 1 / (1 + math.exp(-sum(w[v] for w, v in zip(weights, pattern))))
+            for rule, vote in enumerate(pattern):
+                if vote != ABSTAINS:
+                    seen[0][rule][vote] += good * n
+                    seen[1][rule][vote] += (1 - good) * n
+        weights = [{ABSTAINS: 0.0} | {v: math.log(g[v] / sum(g.values())) - math.log(b[v] / sum(b.values())) for v in g} for g, b in zip(*seen)]
     return weights
 
 
@@ -110,12 +109,12 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     voted = stored(votes(text_statistics(docs, id_column, text_column, carry)), "quality-votes")
     names = [f"vote_{r}" for r in RULES]
-    # At most three to the power of the number of rules.
+    # At most four to the power of the number of rules.
     patterns = [(tuple(row[n] for n in names), row["n"]) for row in voted.groupBy(*names).agg(F.count("*").alias("n")).collect()]
     weights = learn_rule_weights(patterns)
     odds = F.lit(0.0)
     for name, weight in zip(names, weights):
-        odds = odds + F.when(F.col(name) == 1, weight[1]).when(F.col(name) == -1, weight[-1]).otherwise(weight[0])
+        odds = odds + F.element_at(F.create_map(*(F.lit(x) for pair in weight.items() for x in pair)), F.col(name))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return voted.withColumn("good", 1 / (1 + F.exp(-odds))).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good") >= 0.5)).withColumnRenamed("id", id_column)

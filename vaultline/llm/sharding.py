@@ -16,6 +16,8 @@ from vaultline.llm.tables import stored, text_of
 from vaultline.session import bounded_broadcast
 
 MAX_BITS = 62
+ADDED = ("shard", "shard_bytes", "oversized")
+SHARD = "struct<shard: string, shard_bytes: bigint, oversized: boolean>"
 
 
 def _prefix(bits: int) -> Column:
@@ -46,19 +48,20 @@ def assign_shards(docs: DataFrame, limit: int, id_column: str = "doc_id", text_c
     """Add shard (the prefix in binary digits), shard_bytes and oversized to every row of ``docs``.
 
     ``limit`` bounds the UTF-8 bytes of a shard's texts; null texts count as empty.  Rows go by a
-    hash of their id, so all rows of one id share a shard.
+    hash of their id, so all rows of one id share a shard.  Columns of ``docs`` with these three
+    names are replaced; all others are kept.
     """
     key = F.xxhash64(id_column)
     sizes = stored(docs.select(key.alias("hash"), F.octet_length(text_of(text_column)).cast("long").alias("bytes")), "shard-sizes")
-    directory = build_directory(sizes, limit).persist()
-    added = docs.withColumn("hash", key).withColumn("shard", F.lit(None).cast("string")).withColumn("shard_bytes", F.lit(None).cast("long")).withColumn("oversized", F.lit(None).cast("boolean"))
+    directory = stored(build_directory(sizes, limit), "shard-directory")
+    # The rows travel as one column, so their names can't clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("hash"), F.lit(None).cast(SHARD).alias("found"))
     # Shards differ in few depths; each depth is one lookup.
     for (bits,) in directory.select("bits").distinct().orderBy("bits").collect():
-        own = directory.filter(F.col("bits") == bits).select(
-            F.col("prefix").alias("own_prefix"), F.concat(F.lit("s"), F.lpad(F.bin("prefix"), bits, "0")).alias("own_shard"), F.col("shard_bytes").alias("own_bytes"), F.col("oversized").alias("own_oversized"))
-        added = added.join(bounded_broadcast(own, 1_000_000), _prefix(bits) == F.col("own_prefix"), "left").select(
-            *docs.columns, "hash", F.coalesce("shard", "own_shard").alias("shard"), F.coalesce("shard_bytes", "own_bytes").alias("shard_bytes"), F.coalesce("oversized", "own_oversized").alias("oversized"))
-    return added.drop("hash")
+        name = F.concat(F.lit("s"), F.lpad(F.bin("prefix"), bits, "0"))
+        own = directory.filter(F.col("bits") == bits).select("prefix", F.struct(name.alias("shard"), "shard_bytes", "oversized").alias("own"))
+        rows = rows.join(bounded_broadcast(own, 1_000_000), _prefix(bits) == F.col("prefix"), "left").select("row", "hash", F.coalesce("found", "own").alias("found"))
+    return rows.select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ADDED), *(F.col(f"found.{c}") for c in ADDED))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> None:
