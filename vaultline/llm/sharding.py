@@ -17,7 +17,7 @@ from vaultline.session import bounded_broadcast
 
 MAX_BITS = 62
 ADDED = ("shard", "shard_bytes", "oversized")
-SHARD = "struct<shard: string, shard_bytes: bigint, oversized: boolean>"
+SHARD = "struct<shard: string, shard_bytes: bigint, oversized: boolean, number: int>"
 
 
 def _prefix(bits: int) -> Column:
@@ -25,7 +25,7 @@ def _prefix(bits: int) -> Column:
 
 
 def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
-    """The directory for rows of ``hash`` and ``bytes``: bits, prefix, shard_bytes and oversized.
+    """The directory for rows of ``hash`` and ``bytes``: number (from 0), bits, prefix, shard_bytes and oversized.
 
     A shard stays above the limit only if all its rows share one hash; ``oversized`` marks it.
     """
@@ -41,16 +41,11 @@ def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
         open_ = set(parents)
         shards += [(bits, c["prefix"], c["bytes"], c["bytes"] > limit) for c in cells if c["prefix"] not in open_]
         bits += 1
-    return spark.createDataFrame(shards, "bits int, prefix long, shard_bytes long, oversized boolean")
+    return spark.createDataFrame([(i, *s) for i, s in enumerate(shards)], "number int, bits int, prefix long, shard_bytes long, oversized boolean")
 
 
-def assign_shards(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add shard (the prefix in binary digits), shard_bytes and oversized to every row of ``docs``.
-
-    ``limit`` bounds the UTF-8 bytes of a shard's texts; null texts count as empty.  Rows go by a
-    hash of their id, so all rows of one id share a shard.  Columns of ``docs`` with these three
-    names are replaced; all others are kept.
-    """
+def _find_shards(docs: DataFrame, limit: int, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """Every row of ``docs`` as ``row`` with its shard as ``found``, and the number of shards."""
     key = F.xxhash64(id_column)
     sizes = stored(docs.select(key.alias("hash"), F.octet_length(text_of(text_column)).cast("long").alias("bytes")), "shard-sizes")
     directory = stored(build_directory(sizes, limit), "shard-directory")
@@ -59,11 +54,30 @@ def assign_shards(docs: DataFrame, limit: int, id_column: str = "doc_id", text_c
     # Shards differ in few depths; each depth is one lookup.
     for (bits,) in directory.select("bits").distinct().orderBy("bits").collect():
         name = F.concat(F.lit("s"), F.lpad(F.bin("prefix"), bits, "0"))
-        own = directory.filter(F.col("bits") == bits).select("prefix", F.struct(name.alias("shard"), "shard_bytes", "oversized").alias("own"))
+        own = directory.filter(F.col("bits") == bits).select("prefix", F.struct(name.alias("shard"), "shard_bytes", "oversized", "number").alias("own"))
         rows = rows.join(bounded_broadcast(own, 1_000_000), _prefix(bits) == F.col("prefix"), "left").select("row", "hash", F.coalesce("found", "own").alias("found"))
-    return rows.select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ADDED), *(F.col(f"found.{c}") for c in ADDED))
+    return rows, directory.count()
+
+
+def _flat(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` and those added, from what ``_find_shards`` returns."""
+    return [*(F.col(f"row.`{c}`") for c in docs.columns if c not in ADDED), *(F.col(f"found.{c}") for c in ADDED)]
+
+
+def assign_shards(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Add shard (the prefix in binary digits), shard_bytes and oversized to every row of ``docs``.
+
+    ``limit`` bounds the UTF-8 bytes of a shard's texts; null texts count as empty.  Rows go by a
+    hash of their id, so all rows of one id share a shard.  Columns of ``docs`` with these three
+    names are replaced; all others are kept.
+    """
+    return _find_shards(docs, limit, id_column, text_column)[0].select(*_flat(docs))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write ``docs`` below ``path``, one folder with one Parquet file per shard."""
-    assign_shards(docs, limit, id_column, text_column).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` below ``path``, one folder with one Parquet file per shard.
+
+    Every shard is a task of its own, so no task writes more than ``limit`` bytes of text.
+    """
+    rows, shards = _find_shards(docs, limit, id_column, text_column)
+    rows.repartitionById(max(1, shards), F.col("found.number")).select(*_flat(docs)).write.partitionBy("shard").parquet(path)
