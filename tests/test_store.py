@@ -39,3 +39,11 @@ def test_empty_first_append_creates_the_table(spark):
     store = scratch_store(spark, "store-empty")
     assert store.append(spark.createDataFrame([], "x int"), "t") == 0
     assert store.exists("t") and store.read("t").count() == 0
+
+
+def test_replacing_can_drop_the_batch_written_before(spark):
+    store = scratch_store(spark, "drop-earlier")
+    store.replace(spark.range(3), "t")
+    first = store.last_batch["t"]
+    store.replace(spark.range(5), "t", drop_earlier=True)
+    assert store.count("t") == 5 and not store._fs(first).exists(store._path(first))
