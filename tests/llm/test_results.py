@@ -51,6 +51,14 @@ def test_sentencepiece_parity_and_decoding(texts):
     assert not codec.differing
 
 
+def test_parity_is_judged_on_whole_texts():
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as f:
+        codec = sentencepiece_codec.SentencePieceCodec(f.read(), check=True)
+    ids = [np.frombuffer(i, "<u4").tolist() for i in codec.encode(["two words", "two words"])]
+    # The same words in another order are no longer the same text.
+    assert codec.agrees(["two words", "words two"], ids) == [True, False]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17, 31])
 def test_bits_round_trip_with_random_access(bits):
     rng = np.random.default_rng(bits)

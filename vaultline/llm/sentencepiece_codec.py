@@ -107,7 +107,7 @@ class SentencePieceCodec:
     """Encode and decode with a SentencePiece model through the tokenizers library."""
 
     def __init__(self, data: bytes, check: bool = False) -> None:
-        """``check`` compares every word that is encoded for the first time with the sentencepiece library."""
+        """``check`` compares every whole text that is encoded with the sentencepiece library."""
         from tokenizers import Regex, Tokenizer, models, normalizers
 
         spec = self.spec = read_model_file(data)
@@ -132,8 +132,7 @@ class SentencePieceCodec:
         self._cut = not any(re.search(f"[^{MARK}]{MARK}", p) for p in self.pieces)
         self._encoder = PieceEncoder(self._encode_many, self._encode_word, keeps_space=True)
         self._judge = None
-        self._unchecked: list[tuple[str, list[int]]] = []
-        # Words on which the two libraries differ.
+        # Texts given to ``encode`` on which the two libraries differ.
         self.differing: set[str] = set()
         if check:
             from sentencepiece import SentencePieceProcessor
@@ -141,27 +140,14 @@ class SentencePieceCodec:
             self._judge = SentencePieceProcessor(model_proto=data)
 
     def _encode_many(self, texts: list[str]) -> list[list[int]]:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if self._judge:
-            self._unchecked += zip(texts, found)
-        return found
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_word(self, word: str) -> list[int]:
-        ids = [t.id for t in self._tokenizer.model.tokenize(word.replace(" ", MARK))]
-        if self._judge:
-            self._unchecked.append((word, ids))
-        return ids
+        return [t.id for t in self._tokenizer.model.tokenize(word.replace(" ", MARK))]
 
-    def _compare(self) -> None:
-        # The other library adds the first space itself; a run of marks without one has no counterpart there.
-        new = [(text, ids) for text, ids in self._unchecked if text.startswith(" ") == self.spec.dummy_prefix]
-        self._unchecked = []
-        theirs = self._judge.encode([text[self.spec.dummy_prefix:] for text, _ in new], num_threads=1) if new else []
-        self.differing.update(text.strip(" ") for (text, ids), other in zip(new, theirs) if ids != other)
-
-    def agrees(self, text: str) -> bool:
-        """Whether both libraries encode every word of an encoded text alike."""
-        return not self.differing or self.differing.isdisjoint(self.normalise(text).split(" "))
+    def agrees(self, texts: list[str], ids: list[list[int]]) -> list[bool]:
+        """Whether the sentencepiece library gives each whole text, normalised by its own rules, the same ids."""
+        return [own == other for own, other in zip(ids, self._judge.encode(texts, num_threads=1))] if texts else []
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it, with spaces still spaces."""
@@ -173,15 +159,18 @@ class SentencePieceCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        ready = [self.normalise(t) for t in texts]
-        if self._cut:
-            encoded = list(self._encoder.encode(ready))
-        else:
-            encoded = [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_many(ready)]
+        encoded = self.encode_normalised([self.normalise(t) for t in texts])
         if self._judge:
-            self._compare()
+            same = self.agrees(texts, [np.frombuffer(e, "<u4").tolist() for e in encoded])
+            self.differing.update(text for text, agreed in zip(texts, same) if not agreed)
         return encoded
 
+    def encode_normalised(self, ready: list[str]) -> list[bytes]:
+        """The same for texts as ``normalise`` gives them, without a comparison."""
+        if self._cut:
+            return list(self._encoder.encode(ready))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_many(ready)]
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids: markers become spaces again and byte pieces are joined into characters."""
         try:
@@ -213,7 +202,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
 
     Columns: the id, ``ids`` (array of piece ids), ``n_tokens``, ``round_trip`` (decoding gives the
     normalised text back; false where a character has no piece) and ``parity`` (both libraries
-    encode each of the text's words alike).  Null texts count as empty and have no ids.  Rows are
+    encode the whole text alike).  Null texts count as empty and have no ids.  Rows are
     kept one to one, repeated and null ids included; other columns of ``docs`` are ignored.
     """
     with open(model_file, "rb") as f:
@@ -225,11 +214,13 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 texts = part.column(1).to_pylist()
-                encoded = [np.frombuffer(e, "<i4") for e in codec.encode(texts)]
+                ready = [codec.normalise(t) for t in texts]
+                encoded = [np.frombuffer(e, "<i4") for e in codec.encode_normalised(ready)]
                 lengths = np.array([len(e) for e in encoded], np.int64)
                 ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(np.concatenate(encoded)))
-                back = [codec.decode(e.tolist()) == codec.normalise(t).removeprefix(" " * codec.spec.dummy_prefix) for e, t in zip(encoded, texts)]
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(lengths), pa.array(back), pa.array([codec.agrees(t) for t in texts])],
+                lists = [e.tolist() for e in encoded]
+                back = [codec.decode(e) == t.removeprefix(" " * codec.spec.dummy_prefix) for e, t in zip(lists, ready)]
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(lengths), pa.array(back), pa.array(codec.agrees(texts, lists))],
                                                  ["id", "ids", "n_tokens", "round_trip", "parity"])
 
     rows = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
