@@ -79,7 +79,7 @@ def build_trie(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray)
 class Trie:
     """A part of the trie, mapped from a file that is gone from its folder as soon as it is open."""
 
-    def __init__(self, data: bytes, discount: float) -> None:
+    def __init__(self, data: bytes, discount: float = 0.75) -> None:
         with tempfile.TemporaryFile() as file:
             file.write(data)
             file.flush()
