@@ -6,7 +6,7 @@ import pytest
 
 from vaultline.model import HUB_ORDER, LDTS, LINK_CUSTOMER_ORDER, SAT_ORDER
 from vaultline.operators.raw_vault import hub_delta, link_delta
-from vaultline.plans.mapping import ORDER_FEED
+from vaultline.plans.mapping import ORDER_FEED, SUPPLY_SOURCES, new_rows, staged_source
 from vaultline.plans.staging import STAGE_ORDER_COLUMNS, stage_orders, staged_by_key
 from vaultline.sources.landing import conform_orders
 
@@ -52,3 +52,17 @@ def test_hub_and_link_take_staged_rows_where_they_are(spark, fixed_plans):
     for delta in (hub_delta(kept, HUB_ORDER), link_delta(kept, LINK_CUSTOMER_ORDER)):
         assert physical(delta).count("Exchange hashpartitioning") == 1  # the one that staged them
     kept.unpersist()
+
+
+def test_declared_sources_fill_link_and_satellite_where_their_rows_are(spark, fixed_plans):
+    # A made-up order line.
+    lines = spark.createDataFrame([(7, 2, 3, 1, 2.0, 3.0, 0.0, 0.0, "A", "F", None)],
+                                  "l_orderkey long, l_partkey long, l_suppkey long, l_linenumber int, l_quantity double, l_extendedprice double, "
+                                  "l_discount double, l_tax double, l_returnflag string, l_linestatus string, l_shipdate timestamp")
+    source = SUPPLY_SOURCES[2]
+    kept = staged_source(lines, source, "2024-02-01 00:00:00").persist()
+    for target in source.fills[1:]:
+        plan = physical(new_rows(kept, target, None))
+        # A plan shows the exchange that staged the rows wherever it reads them, and has no other.
+        assert plan.count("Exchange hashpartitioning") == plan.count("InMemoryRelation") > 0
+    kept.unpersist()
