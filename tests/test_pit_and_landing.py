@@ -71,3 +71,13 @@ def test_csv_lines_parse_and_quarantine(spark):
     assert out[3].REASON == "bad_totalprice" and out[4].REASON == "bad_orderdate" and out[5].REASON == "field_count"
     assert out[7].REASON is None and out[7].o_custkey is None and out[7].o_orderpriority is None
     assert int(out[7].o_totalprice) == 2
+
+
+def test_pointers_that_stay_the_same_are_one_row_until_days_are_asked_for(spark):
+    sat = spark.createDataFrame([("a", dt.datetime(2026, 1, 1, 10)), ("a", dt.datetime(2026, 1, 20, 10))], "K string, LOAD_DATETIME timestamp_ntz")
+    hub = spark.createDataFrame([("a",)], "K string")
+    first, last = pit.spine_bounds(sat, "2026-01-31")
+    spans = pit.pit_spans(hub, "K", {"S": sat}, first, last)
+    assert [(r.FIRST_DAY.day, r.LAST_DAY.day, r.S_LDTS.day) for r in spans.orderBy("FIRST_DAY").collect()] == [(1, 19, 1), (20, 31, 20)]
+    days = pit.each_day(spans, "K")
+    assert days.columns == ["K", "AS_OF_DATE", "S_PK", "S_LDTS"] and days.count() == 31

@@ -85,6 +85,30 @@ def pit(
     the day's as-of time, both NULL when there is none.  Versions older than
     ``first`` count from ``first``.
     """
+    return each_day(pit_spans(hub, key, sats, first, last, ldts=ldts, rows_per_partition=rows_per_partition), key)
+
+
+def each_day(spans: DataFrame, key: str) -> DataFrame:
+    """Rows of ``pit_spans``, with any columns joined to them, as one row for every day of their span."""
+    rest = [c for c in spans.columns if c not in (key, "FIRST_DAY", "LAST_DAY")]
+    days = spans.select(key, *rest, F.explode(F.sequence("FIRST_DAY", "LAST_DAY")).alias("_d"))
+    return days.select(key, end_of_day(F.col("_d")).alias("AS_OF_DATE"), *rest)
+
+
+def pit_spans(
+    hub: DataFrame,
+    key: str,
+    sats: Mapping[str, DataFrame],
+    first: Column,
+    last: Column,
+    *,
+    ldts: str = LDTS,
+    rows_per_partition: int = PIT_ROWS_PER_PARTITION,
+) -> DataFrame:
+    """The point-in-time table with one row for all days, FIRST_DAY to LAST_DAY, on which a key's pointers are the same.
+
+    What is joined to the pointers is joined once for each of these rows, not once a day.
+    """
     names = list(sats)
     ptr = {n: f"_p{i}" for i, n in enumerate(names)}
     null_ts = F.lit(None).cast("timestamp_ntz")
@@ -102,7 +126,7 @@ def pit(
     # Shuffle hub and daily rows by key once; the spine is expanded after the shuffle.  The
     # partition count is fixed from the output size (keys x days), because the shuffle's own
     # input is small and adaptive execution would otherwise merge it into a few large tasks.
-    u = u.repartition(_pit_partitions(hub, first, last, rows_per_partition), key)
+    u = u.repartition(pit_partitions(hub, first, last, rows_per_partition), key)
     u = u.groupBy(key, "_d").agg(F.sum("_n").alias("_n"), *[F.max(ptr[n]).alias(ptr[n]) for n in names])
     by_day = Window.partitionBy(key).orderBy("_d")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -110,14 +134,14 @@ def pit(
     spans = u.select(key, "_d", until.alias("_until"), F.sum("_n").over(so_far).cast("int").alias("_n"), *[F.max(ptr[n]).over(so_far).alias(ptr[n]) for n in names])
     # A key that the hub holds more than once has as many rows a day.
     spans = spans.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_n"))))
-    days = spans.select(key, *ptr.values(), F.explode(F.sequence("_d", "_until")).alias("_d"))
-    out = [F.col(key), end_of_day(F.col("_d")).alias("AS_OF_DATE")]
+    out = [F.col(key), F.col("_d").alias("FIRST_DAY"), F.col("_until").alias("LAST_DAY")]
     for n in names:
         out += [F.when(F.col(ptr[n]).isNotNull(), F.col(key)).alias(f"{n}_PK"), F.col(ptr[n]).alias(f"{n}_LDTS")]
-    return days.select(*out)
+    return spans.select(*out)
 
 
-def _pit_partitions(hub: DataFrame, first: Column, last: Column, rows_per_partition: int) -> int:
+def pit_partitions(hub: DataFrame, first: Column, last: Column, rows_per_partition: int = PIT_ROWS_PER_PARTITION) -> int:
+    """How many tasks should write every hub key with every day from ``first`` to ``last``."""
     spark = hub.sparkSession
     bounds = spark.range(1).select(F.datediff(last, first).alias("d")).first()
     days = max(0, (bounds.d or 0) + 1)
