@@ -57,3 +57,11 @@ def test_reconcile_differing_tables_as_sets_and_multisets(spark):
     assert quality.reconcile(a, b, "t", multiset=True).count() == 1
     empty = a.limit(0)
     assert {(r.ONLY_A, r.ONLY_B) for r in quality.reconcile_both_ways(empty, empty, "t").collect()} == {(0, 0)}
+
+
+def test_reconcile_moves_hashes_that_tell_where_nulls_are(spark):
+    schema = "A string, B string"
+    a, b = spark.createDataFrame([("x", None), (None, None)], schema), spark.createDataFrame([(None, "x"), (None, None)], schema)
+    both = quality.reconcile_both_ways(a, b, "t")
+    assert {(r.ONLY_A, r.ONLY_B) for r in both.collect()} == {(1, 1)}
+    assert "hashpartitioning(_h0" in both._jdf.queryExecution().executedPlan().toString()
