@@ -126,3 +126,14 @@ def test_rows_apart_by_a_microsecond_are_no_repeats(spark, data_dir, tmp_path):
         str(tmp_path / "two" / "cust_landing.parquet"))
     rows = {r.FEED: r for r in q.landing_file_summary(spark, str(tmp_path / "two")).collect()}
     assert (rows["orders"].ROWS, rows["orders"].REPEATED_ROWS) == (3, 1)
+
+
+def scans_of_versions(df):
+    """The lines of a plan that read stored versions, which alone have hashdiffs."""
+    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line and "_HASHDIFF" in line]
+    assert scans
+    return scans
+
+
+def test_revenue_reads_only_the_version_columns_it_shows(spark, data_dir):
+    assert not any("COMMENT" in line for line in scans_of_versions(q.revenue_by_nation_month(spark, f"{data_dir}/sf0.001")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,23 @@ DIM_ORDER_COLUMNS = ["ORDER_ID", *ORDER_PAYLOAD, "ORDER_PRIORITY_BUCKET", "EFFEC
 REPORT_GROUPS = ["REGION_NAME", "NATION_NAME", "ORDER_PRIORITY_BUCKET"]
 
 
-def dim_customer(hub_customer: DataFrame, bv_sat_customer: DataFrame) -> DataFrame:
+def dim_customer(hub_customer: DataFrame, bv_sat_customer: DataFrame, columns: Sequence[str] = DIM_CUSTOMER_COLUMNS) -> DataFrame:
     """Current customer attributes for every hub customer with a business row."""
     hub = hub_customer.select("CUSTOMER_HK", F.col("C_CUSTKEY").alias("CUSTOMER_ID"))
     bv = bv_sat_customer.withColumnRenamed(LDTS, "EFFECTIVE_DTS")
-    return hub.join(bv, "CUSTOMER_HK").select(*DIM_CUSTOMER_COLUMNS)
+    return hub.join(bv, "CUSTOMER_HK").select(*columns)
+
 
+def dim_order(hub_order: DataFrame, bv_sat_order: DataFrame, columns: Sequence[str] = DIM_ORDER_COLUMNS) -> DataFrame:
+    """Latest business-satellite version of every hub order, with its tier.
 
-def dim_order(hub_order: DataFrame, bv_sat_order: DataFrame) -> DataFrame:
-    """Latest business-satellite version of every hub order, with its tier."""
+    Only the ``columns`` asked for move with the versions; load time and hashdiff decide which is the latest.
+    """
     hub = hub_order.select("ORDER_HK", F.col("O_ORDERKEY").alias("ORDER_ID"))
-    cur = current_business_order(bv_sat_order).withColumnRenamed(LDTS, "EFFECTIVE_DTS")
-    return hub.join(cur, "ORDER_HK").select(*DIM_ORDER_COLUMNS)
+    needed = {"ORDER_HK", LDTS, "ORDER_HASHDIFF", *columns}
+    versions = bv_sat_order.select(*(c for c in bv_sat_order.columns if c in needed))
+    cur = current_business_order(versions).withColumnRenamed(LDTS, "EFFECTIVE_DTS")
+    return hub.join(cur, "ORDER_HK").select(*columns)
 
 
 def fct_customer_order(link: DataFrame, hub_customer: DataFrame, hub_order: DataFrame) -> DataFrame:
