@@ -137,3 +137,7 @@ def scans_of_versions(df):
 
 def test_revenue_reads_only_the_version_columns_it_shows(spark, data_dir):
     assert not any("COMMENT" in line for line in scans_of_versions(q.revenue_by_nation_month(spark, f"{data_dir}/sf0.001")))
+
+
+def test_lineage_reads_only_the_keys_of_versions(spark, data_dir):
+    assert not any("COMMENT" in line for line in scans_of_versions(q.mart_lineage_to_files(spark, f"{data_dir}/sf0.001")))
