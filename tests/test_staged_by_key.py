@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vaultline.model import HUB_ORDER, LDTS, LINK_CUSTOMER_ORDER, SAT_ORDER
 from vaultline.operators.raw_vault import hub_delta, link_delta
@@ -66,3 +67,14 @@ def test_declared_sources_fill_link_and_satellite_where_their_rows_are(spark, fi
         # A plan shows the exchange that staged the rows wherever it reads them, and has no other.
         assert plan.count("Exchange hashpartitioning") == plan.count("InMemoryRelation") > 0
     kept.unpersist()
+
+
+def test_stored_links_come_to_the_staged_rows(spark, fixed_plans):
+    kept = staged_by_key(conform_orders(landing(spark)), ORDER_FEED, SAT_ORDER, [LDTS, SAT_ORDER.hashdiff], small=False).persist()
+    links = link_delta(kept, LINK_CUSTOMER_ORDER)
+    assert links.count() == 2
+    stored = spark.createDataFrame(links.orderBy(LDTS).limit(1).collect(), links.schema)
+    new = link_delta(kept, LINK_CUSTOMER_ORDER, stored)
+    assert new.collect() == links.orderBy(F.desc(LDTS)).limit(1).collect()
+    assert physical(new).count("Exchange hashpartitioning") == 2  # the one that staged the rows and that of the stored links
+    kept.unpersist()
