@@ -1,12 +1,14 @@
 """Rows staged by key move once, with one digest each, and serve hub, link and satellite from there."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from vaultline.model import HUB_ORDER, LDTS, LINK_CUSTOMER_ORDER, SAT_ORDER
 from vaultline.operators.raw_vault import hub_delta, link_delta
+from vaultline.plans import queries as q
 from vaultline.plans.mapping import ORDER_FEED, SUPPLY_SOURCES, new_rows, staged_source
 from vaultline.plans.staging import STAGE_ORDER_COLUMNS, stage_orders, staged_by_key
 from vaultline.sources.landing import conform_orders
@@ -78,3 +80,11 @@ def test_stored_links_come_to_the_staged_rows(spark, fixed_plans):
     assert new.collect() == links.orderBy(F.desc(LDTS)).limit(1).collect()
     assert physical(new).count("Exchange hashpartitioning") == 2  # the one that staged the rows and that of the stored links
     kept.unpersist()
+
+
+def test_owner_history_deals_rows_by_order_alone(spark, fixed_plans, tmp_path):
+    landing(spark).write.parquet(f"{tmp_path}/order_landing.parquet")
+    periods = q.order_owner_history(spark, str(tmp_path))
+    assert {(r.CUSTOMER_ID, r.VALID_FROM.day, r.IS_CURRENT) for r in periods.collect()} == {(1, 1, False), (2, 2, True)}
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", physical(periods))
+    assert dealt and all(re.fullmatch(r"O_ORDERKEY#\d+L?, \d+", keys) for keys in dealt)
